@@ -70,7 +70,7 @@ def strict_ok(text: Column) -> Column:
 
 def parse_db_timestamp(text: Column) -> Column:
     """The database's text-to-timestamp cast for ISO and month-first forms."""
-    iso = F.regexp_replace(text, DB_ISO, "$1,$2,$3,0$4,0$5,0$6.0$7")
+    iso = F.regexp_replace(text, DB_ISO, "$1,$2,$3,0$4,0$5,0$6.$70")
     mdy = F.regexp_replace(text, DB_MDY, "$3,$1,$2,0$4,0$5,0$6")
     canonical = F.when(text.rlike(DB_ISO), iso).when(text.rlike(DB_MDY), mdy)
     return _from_parts(canonical)
