@@ -81,6 +81,14 @@ def python_float_text(value: Column) -> Column:
             .otherwise(text))
 
 
+def value_text(raw: Column, payload: Column | None = None) -> Column:
+    """Python's text for a raw map value (see :func:`member`)."""
+    looks_java = raw.rlike(_JAVA_SCI)
+    if payload is not None:
+        looks_java = looks_java & ~payload.contains(F.concat(F.lit('"'), raw, F.lit('"')))
+    return F.when(looks_java, java_sci_to_python(raw)).otherwise(raw)
+
+
 def member(fields: Column, name: str, payload: Column | None = None) -> Column:
     """A member's value as Python text; NULL when the member is null or absent.
 
@@ -89,8 +97,4 @@ def member(fields: Column, name: str, payload: Column | None = None) -> Column:
     sent: when ``payload`` is given, a value that appears quoted in it is
     taken to be a string.
     """
-    raw = fields.getItem(name)
-    looks_java = raw.rlike(_JAVA_SCI)
-    if payload is not None:
-        looks_java = looks_java & ~payload.contains(F.concat(F.lit('"'), raw, F.lit('"')))
-    return F.when(looks_java, java_sci_to_python(raw)).otherwise(raw)
+    return value_text(fields.getItem(name), payload)

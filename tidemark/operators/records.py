@@ -10,6 +10,7 @@ values.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,49 +58,101 @@ def record_verdict() -> F.Column:
             .when(~F.col("value_ok"), F.lit(REASON_BAD_VALUE)))
 
 
-def record_checks(landed: LandedFeeds, spec: LoadSpec) -> DataFrame:
-    """Per fetch: distinct record count and whether all records pass each rule.
+class PreparedFeed:
+    """One endpoint's landed records, parsed and typed once for a job.
 
-    The checks are all-or-nothing, so exact landing copies need no removal for
-    them; only the record count reads the narrow ``(response_id, pos)`` pairs
-    once more to count each record once.
+    The prepared records are persisted (memory, spilling to disk) because every
+    job reads them at least twice: once to judge the fetches, once to apply
+    them.  The fetch verdicts are collected to the driver; they hold one row
+    per scheduled fetch, a number set by the load schedule and independent of
+    the data volume.  Call :meth:`close` when the job's output is written.
     """
-    prepared = prepare(landed.records(spec.endpoint, distinct=False), spec, typed=False)
-    checks = (prepared.groupBy(*FETCH_COLS)
-              .agg(F.bool_and("is_object").alias("json_ok"),
-                   F.bool_and(~F.col("is_object") | F.col("key_ok")).alias("keys_ok"),
-                   F.bool_and(~F.col("is_object") | F.col("value_ok")).alias("values_ok")))
-    counts = (landed.records(spec.endpoint, distinct=False)
-              .select(*FETCH_COLS, "response_id", "pos").distinct()
-              .groupBy(*FETCH_COLS).agg(F.count(F.lit(1)).alias("records")))
-    return checks.join(counts, FETCH_COLS)
-
-
-def fetch_outcomes(landed: LandedFeeds, specs: tuple[LoadSpec, ...]) -> DataFrame:
+
+    def __init__(self, landed: LandedFeeds, spec: LoadSpec, distinct: bool = False,
+                 max_load_no: int | None = None):
+        self.landed, self.spec = landed, spec
+        self.max_load_no = max_load_no
+        recs = landed.records(spec.endpoint, distinct=distinct)
+        if max_load_no is not None:
+            recs = recs.filter(F.col("load_no") <= max_load_no)
+        self.distinct = distinct
+        self.records = prepare(recs, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        self._outcomes: list | None = None
+
+    def outcome_rows(self) -> list:
+        if self._outcomes is None:
+            recs = self.records
+            checks = (recs.groupBy(*FETCH_COLS)
+                      .agg(F.bool_and("is_object").alias("json_ok"),
+                           F.bool_and(~F.col("is_object") | F.col("key_ok")).alias("keys_ok"),
+                           F.bool_and(~F.col("is_object") | F.col("value_ok"))
+                           .alias("values_ok")))
+            ids = recs.select(*FETCH_COLS, "response_id", "pos")
+            if not self.distinct:
+                ids = ids.distinct()
+            counts = ids.groupBy(*FETCH_COLS).agg(F.count(F.lit(1)).alias("records"))
+            fetches = self.landed.fetches((self.spec,))
+            if self.max_load_no is not None:
+                fetches = fetches.filter(F.col("load_no") <= self.max_load_no)
+            out = (fetches.join(checks, FETCH_COLS, "left").join(counts, FETCH_COLS, "left"))
+            out = out.select(
+                *FETCH_COLS, "pages", F.coalesce("records", F.lit(0)).cast("bigint")
+                .alias("records"), "status_ok",
+                F.coalesce("json_ok", F.lit(True)).alias("json_ok"),
+                F.coalesce("keys_ok", F.lit(True)).alias("keys_ok"),
+                F.coalesce("values_ok", F.lit(True)).alias("values_ok"), "stamp", "first_at")
+            out = out.withColumn("applied", F.col("status_ok") & F.col("json_ok")
+                                 & F.col("keys_ok") & F.col("values_ok"))
+            self._schema = out.schema
+            self._outcomes = out.orderBy(*FETCH_COLS).collect()
+        return self._outcomes
+
+    def outcomes(self) -> DataFrame:
+        rows = self.outcome_rows()
+        return self.landed.spark.createDataFrame(rows, self._schema)
+
+    def applied_fetches(self) -> list[tuple[int, int]]:
+        return [(r["load_no"], r["attempt"]) for r in self.outcome_rows() if r["applied"]]
+
+    def applied(self) -> DataFrame:
+        """Typed records of the applied fetches, with the fetch ``stamp``.
+
+        The applied-fetch table was collected, so its size is known; it is
+        broadcast to the records, which are never shuffled for this step.
+        """
+        applied = F.broadcast(self.outcomes().filter("applied").select(*FETCH_COLS, "stamp"))
+        out = self.records.join(applied, FETCH_COLS)
+        if self.spec.stamped:
+            out = out.withColumn("dv_load_timestamp", F.col("stamp"))
+        return out
+
+    def close(self) -> None:
+        self.records.unpersist()
+
+
+def fetch_outcomes(landed: LandedFeeds, specs: tuple[LoadSpec, ...],
+                   feeds: dict[str, PreparedFeed] | None = None) -> DataFrame:
     """One row per fetch of the given endpoints with every check and ``applied``."""
-    fetches = landed.fetches(specs)
-    checks = None
+    frames = []
     for spec in specs:
-        part = record_checks(landed, spec)
-        checks = part if checks is None else checks.unionByName(part)
-    out = fetches.join(checks, FETCH_COLS, "left")
-    out = (out.withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
-              .withColumn("json_ok", F.coalesce("json_ok", F.lit(True)))
-              .withColumn("keys_ok", F.coalesce("keys_ok", F.lit(True)))
-              .withColumn("values_ok", F.coalesce("values_ok", F.lit(True))))
-    return out.withColumn("applied", F.col("status_ok") & F.col("json_ok")
-                          & F.col("keys_ok") & F.col("values_ok"))
+        feed = (feeds or {}).get(spec.endpoint)
+        own = feed is None
+        feed = feed or PreparedFeed(landed, spec)
+        frames.append(feed.outcomes())
+        if own:
+            feed.close()
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def applied_records(landed: LandedFeeds, spec: LoadSpec, outcomes: DataFrame | None = None,
                     distinct: bool = False, max_load_no: int | None = None) -> DataFrame:
-    """Typed records of the fetches the load applies, with the fetch's ``stamp``.
-
-    The fetch table is small (one row per scheduled fetch) and is joined by
-    equality; Spark picks a broadcast from its measured size.
-    """
+    """Typed records of the fetches the load applies, with the fetch's ``stamp``."""
     if outcomes is None:
-        outcomes = fetch_outcomes(landed, (spec,))
+        feed = PreparedFeed(landed, spec, distinct=distinct, max_load_no=max_load_no)
+        return feed.applied()
     applied = (outcomes.filter(F.col("applied") & (F.col("endpoint") == spec.endpoint))
                .select(*FETCH_COLS, "stamp"))
     if max_load_no is not None:
@@ -107,8 +160,7 @@ def applied_records(landed: LandedFeeds, spec: LoadSpec, outcomes: DataFrame | N
     records = landed.records(spec.endpoint, distinct=distinct)
     if max_load_no is not None:
         records = records.filter(F.col("load_no") <= max_load_no)
-    prepared = prepare(records, spec)
-    out = prepared.join(applied, FETCH_COLS)
+    out = prepare(records, spec).join(applied, FETCH_COLS)
     if spec.stamped:
         out = out.withColumn("dv_load_timestamp", F.col("stamp"))
     return out

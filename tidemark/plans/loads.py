@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.change_filter import hash_filter_history
 from tidemark.operators.history import fetch_history, fold_latest, table_from_history
-from tidemark.operators.records import applied_records, fetch_outcomes
+from tidemark.operators.records import PreparedFeed, fetch_outcomes
 from tidemark.plans.specs import ALL_SPECS, SPECS, LoadSpec
 from tidemark.sinks.publish import VersionedTable
-from tidemark.sources.landed import FETCH_COLS, LandedFeeds
+from tidemark.sources.landed import LandedFeeds
 
 
 def empty_table(spark, spec: LoadSpec) -> DataFrame:
@@ -33,29 +33,30 @@ def _typed(table: DataFrame, spec: LoadSpec) -> DataFrame:
     return table.select(*[F.col(c).cast(types[c]).alias(c) for c in spec.table_columns])
 
 
-def build_table(landed: LandedFeeds, spec: LoadSpec, outcomes: DataFrame | None = None,
+def build_table(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None = None,
                 max_load_no: int | None = None) -> DataFrame:
-    """The staging table after applying every (or every ``<= max_load_no``) fetch."""
-    records = applied_records(landed, spec, outcomes, max_load_no=max_load_no)
+    """The staging table after applying every (or every ``<= max_load_no``) fetch.
+
+    The result is lazy and reads ``feed`` (prepared here when not given), which
+    stays persisted until the caller closes it.
+    """
+    feed = feed or PreparedFeed(landed, spec, max_load_no=max_load_no)
+    records = feed.applied()
     if spec.skip_stored_hashes:
         history, _ = hash_filter_history(records, spec)
         return _typed(table_from_history(history, spec), spec)
     return _typed(fold_latest(records, spec), spec)
 
 
-def build_history(landed: LandedFeeds, spec: LoadSpec, outcomes: DataFrame | None = None,
+def build_history(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None = None,
                   max_load_no: int | None = None) -> DataFrame:
     """Per key and applied fetch, the key's row before and after the fetch."""
-    records = applied_records(landed, spec, outcomes, distinct=True, max_load_no=max_load_no)
-    return fetch_history(records, spec)
+    feed = feed or PreparedFeed(landed, spec, distinct=True, max_load_no=max_load_no)
+    return fetch_history(feed.applied(), spec)
 
 
-def _after_watermark(df: DataFrame, watermark: tuple[int, int] | None) -> DataFrame:
-    if watermark is None:
-        return df
-    load_no, attempt = watermark
-    return df.filter((F.col("load_no") > load_no)
-                     | ((F.col("load_no") == load_no) & (F.col("attempt") > attempt)))
+def _after(load_no: int, attempt: int, watermark: tuple[int, int] | None) -> bool:
+    return watermark is None or (load_no, attempt) > watermark
 
 
 def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
@@ -69,32 +70,35 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
     current = table.latest()
     stored = table.read(current) if current else None
     watermark = current.watermark if current else None
-    outcomes = _after_watermark(fetch_outcomes(landed, (spec,)), watermark)
-    if max_load_no is not None:
-        outcomes = outcomes.filter(F.col("load_no") <= max_load_no)
-    pending = (outcomes.filter(F.col("applied")).select(*FETCH_COLS)
-               .orderBy(F.col("load_no").desc(), F.col("attempt").desc()).limit(1).collect())
-    if not pending:
-        return stored if stored is not None else empty_table(spark, spec)
-    records = applied_records(landed, spec, outcomes)
-    if spec.skip_stored_hashes:
-        history, _ = hash_filter_history(records, spec, stored)
-        new_rows = table_from_history(history, spec)
-        if stored is not None:
-            untouched = stored.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
-            new_rows = untouched.unionByName(new_rows)
-    else:
-        if stored is not None:
-            # The stored rows go first in arrival order, so kept columns stay.
-            prior = stored.select(*spec.table_columns,
-                                  F.lit(-1).alias("load_no"), F.lit(-1).alias("attempt"),
-                                  F.lit(-1).cast("bigint").alias("response_id"),
-                                  F.lit(-1).alias("pos"))
-            cols = spec.table_columns + ["load_no", "attempt", "response_id", "pos"]
-            records = prior.unionByName(records.select(*cols))
-        new_rows = fold_latest(records, spec)
-    last = pending[0]
-    version = table.publish(_typed(new_rows, spec), (last["load_no"], last["attempt"]))
+    feed = PreparedFeed(landed, spec, max_load_no=max_load_no)
+    try:
+        pending = [f for f in feed.applied_fetches() if _after(*f, watermark)]
+        if not pending:
+            return stored if stored is not None else empty_table(spark, spec)
+        records = feed.applied()
+        if watermark is not None:
+            records = records.filter(
+                (F.col("load_no") > watermark[0])
+                | ((F.col("load_no") == watermark[0]) & (F.col("attempt") > watermark[1])))
+        if spec.skip_stored_hashes:
+            history, _ = hash_filter_history(records, spec, stored)
+            new_rows = table_from_history(history, spec)
+            if stored is not None:
+                untouched = stored.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
+                new_rows = untouched.unionByName(new_rows)
+        else:
+            if stored is not None:
+                # The stored rows go first in arrival order, so kept columns stay.
+                prior = stored.select(*spec.table_columns,
+                                      F.lit(-1).alias("load_no"), F.lit(-1).alias("attempt"),
+                                      F.lit(-1).cast("bigint").alias("response_id"),
+                                      F.lit(-1).alias("pos"))
+                cols = spec.table_columns + ["load_no", "attempt", "response_id", "pos"]
+                records = prior.unionByName(records.select(*cols))
+            new_rows = fold_latest(records, spec)
+        version = table.publish(_typed(new_rows, spec), max(pending))
+    finally:
+        feed.close()
     return spark.read.parquet(version.path)
 
 
@@ -116,3 +120,74 @@ def run_all_loads(landed: LandedFeeds, target_root: str,
 
 def spec_for(endpoint: str) -> LoadSpec:
     return SPECS[endpoint]
+
+
+def _publish_load(spark, root: str, endpoint: str, target: str | None = None) -> DataFrame:
+    from tidemark.session import configure, fresh_path
+    configure(spark)
+    spec = SPECS[endpoint]
+    target = target or fresh_path(spark, "staging", spec.table)
+    return run_load(LandedFeeds(spark, root), spec, target)
+
+
+def load_orders(spark, root: str, target: str | None = None) -> DataFrame:
+    """Orders staging table: first-insert product and customer, pipe-joined hash, load stamp."""
+    return _publish_load(spark, root, "orders", target)
+
+
+def load_order_items(spark, root: str, target: str | None = None) -> DataFrame:
+    """Order-items staging table keyed by order and item number, overwriting changed rows."""
+    return _publish_load(spark, root, "order_items", target)
+
+
+def load_payments(spark, root: str, target: str | None = None) -> DataFrame:
+    """Payments staging table, skipping records whose hash the table already holds."""
+    return _publish_load(spark, root, "payments", target)
+
+
+def load_products(spark, root: str, target: str | None = None) -> DataFrame:
+    """Products staging table with every member converted to its column type."""
+    return _publish_load(spark, root, "products", target)
+
+
+def load_sellers(spark, root: str, target: str | None = None) -> DataFrame:
+    """Sellers staging table; pages below status 400 load."""
+    return _publish_load(spark, root, "sellers", target)
+
+
+def load_users(spark, root: str, target: str | None = None) -> DataFrame:
+    """Users staging table keyed by case-sensitive user name, with parsed sign-up times."""
+    return _publish_load(spark, root, "users", target)
+
+
+def load_feedback(spark, root: str, target: str | None = None) -> DataFrame:
+    """Feedback staging table: score renamed to rating, strict dates, first-insert order."""
+    return _publish_load(spark, root, "feedback", target)
+
+
+def refresh_all_staging(spark, root: str, target_root: str | None = None) -> DataFrame:
+    """Run all seven loads and report each table's size and applied/failed fetch counts."""
+    from tidemark.session import configure, fresh_path
+    configure(spark)
+    landed = LandedFeeds(spark, root)
+    target_root = target_root or fresh_path(spark, "staging")
+    errors = run_all_loads(landed, target_root)
+    outcomes = fetch_outcomes(landed, ALL_SPECS)
+    counts = (outcomes.groupBy("endpoint")
+              .agg(F.sum(F.col("applied").cast("int")).cast("bigint").alias("fetches_applied"),
+                   F.sum((~F.col("applied")).cast("int")).cast("bigint").alias("fetches_failed")))
+    sizes = []
+    for spec in ALL_SPECS:
+        if errors.get(spec.table):
+            continue
+        table = VersionedTable(spark, f"{target_root.rstrip('/')}/{spec.table}").read()
+        rows = table if table is not None else empty_table(spark, spec)
+        sizes.append(rows.agg(F.count(F.lit(1)).alias("row_count"))
+                     .withColumn("table_name", F.lit(spec.table)))
+    size_df = sizes[0]
+    for s in sizes[1:]:
+        size_df = size_df.unionByName(s)
+    return (size_df.join(counts, size_df["table_name"] == counts["endpoint"], "left")
+            .select("table_name", F.col("row_count").cast("bigint"),
+                    F.coalesce("fetches_applied", F.lit(0)).cast("bigint").alias("fetches_applied"),
+                    F.coalesce("fetches_failed", F.lit(0)).cast("bigint").alias("fetches_failed")))

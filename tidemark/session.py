@@ -41,7 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the staging jobs."""
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**REQUIRED_CONF, **RECOMMENDED_CONF, **(extra or {})}.items():

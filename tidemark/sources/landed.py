@@ -33,6 +33,18 @@ class LandedFeeds:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.root, f"{name}.parquet"))
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer partitions than the cluster has cores.
+
+        A feed landed as a few large row groups would otherwise be parsed by a
+        few tasks.  Inputs that already split into enough partitions (any large
+        landing) are left alone, so no shuffle is added at scale.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def responses(self) -> DataFrame:
         return self.table(RESPONSES_TABLE)
 
@@ -54,7 +66,7 @@ class LandedFeeds:
         is enough wherever repeats cannot change the result (folds by arrival
         order, all-or-nothing checks) and saves a shuffle of the payloads.
         """
-        feed = self.feed(endpoint).select("response_id", "pos", "payload")
+        feed = self.spread(self.feed(endpoint).select("response_id", "pos", "payload"))
         if distinct:
             feed = distinct_records(feed)
         pages = self.pages(endpoint).select("response_id", "endpoint", "load_no", "attempt")
