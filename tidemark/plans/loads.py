@@ -55,6 +55,26 @@ def build_history(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None
     return fetch_history(feed.applied(), spec)
 
 
+def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The table after upserting applied ``records`` (in arrival order) into ``stored``."""
+    if spec.skip_stored_hashes:
+        history, _ = hash_filter_history(records, spec, stored)
+        new_rows = table_from_history(history, spec)
+        if stored is not None:
+            untouched = stored.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
+            new_rows = untouched.unionByName(new_rows)
+        return _typed(new_rows, spec)
+    if stored is not None:
+        # The stored rows go first in arrival order, so kept columns stay.
+        prior = stored.select(*spec.table_columns,
+                              F.lit(-1).alias("load_no"), F.lit(-1).alias("attempt"),
+                              F.lit(-1).cast("bigint").alias("response_id"),
+                              F.lit(-1).alias("pos"))
+        cols = spec.table_columns + ["load_no", "attempt", "response_id", "pos"]
+        records = prior.unionByName(records.select(*cols))
+    return _typed(fold_latest(records, spec), spec)
+
+
 def _after(load_no: int, attempt: int, watermark: tuple[int, int] | None) -> bool:
     return watermark is None or (load_no, attempt) > watermark
 
@@ -80,22 +100,7 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
             records = records.filter(
                 (F.col("load_no") > watermark[0])
                 | ((F.col("load_no") == watermark[0]) & (F.col("attempt") > watermark[1])))
-        if spec.skip_stored_hashes:
-            history, _ = hash_filter_history(records, spec, stored)
-            new_rows = table_from_history(history, spec)
-            if stored is not None:
-                untouched = stored.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
-                new_rows = untouched.unionByName(new_rows)
-        else:
-            if stored is not None:
-                # The stored rows go first in arrival order, so kept columns stay.
-                prior = stored.select(*spec.table_columns,
-                                      F.lit(-1).alias("load_no"), F.lit(-1).alias("attempt"),
-                                      F.lit(-1).cast("bigint").alias("response_id"),
-                                      F.lit(-1).alias("pos"))
-                cols = spec.table_columns + ["load_no", "attempt", "response_id", "pos"]
-                records = prior.unionByName(records.select(*cols))
-            new_rows = fold_latest(records, spec)
+        new_rows = apply_records(stored, records, spec)
         version = table.publish(_typed(new_rows, spec), max(pending))
     finally:
         feed.close()
