@@ -30,7 +30,7 @@ aggregation by hash.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,20 +54,18 @@ def shared_hash_keys(records: DataFrame, spec: LoadSpec,
 def _scan_history(records: DataFrame, spec: LoadSpec, stored: DataFrame | None) -> DataFrame:
     keys = list(spec.key)
     fetch_key = keys + FETCH_ORDER
+    # Last record of each distinct hash per key and fetch (combines map-side).
     per_hash = (records.groupBy(*fetch_key, "md5_hash")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.max_by(F.struct(page_order().alias("at"), row_struct(spec).alias("row")),
+                .agg(F.max_by(F.struct(page_order().alias("at"), row_struct(spec).alias("row")),
                               page_order()).alias("h")))
-    l1 = per_hash.groupBy(*fetch_key).agg(F.max_by("h", "h.at").alias("l1"),
-                                          F.sum("n").alias("records"))
-    l2 = (per_hash.join(l1.select(*fetch_key, F.col("l1.row.md5_hash").alias("_h1")), fetch_key)
-          .filter(F.col("md5_hash") != F.col("_h1"))
-          .groupBy(*fetch_key).agg(F.max_by("h", "h.at").alias("l2")))
-    steps = (l1.join(l2, fetch_key, "left")
-             .groupBy(*keys)
+    # The two hashes seen last: l1 is the fetch's last record, l2 the last record
+    # with another hash.  The rank filter is applied per task before the shuffle.
+    w = Window.partitionBy(*fetch_key).orderBy(F.col("h.at").desc())
+    top2 = per_hash.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= 2)
+    steps = (top2.groupBy(*keys)
              .agg(F.sort_array(F.collect_list(F.struct(
-                 *[F.col(c) for c in FETCH_ORDER],
-                 F.col("l1.row").alias("l1"), F.col("l2.row").alias("l2")))).alias("steps")))
+                 *[F.col(c) for c in FETCH_ORDER], F.col("_rank"), F.col("h.row").alias("row"))))
+                 .alias("ranked")))
     row_type = per_hash.schema["h"].dataType["row"].dataType
     if stored is not None:
         init = stored.select(*keys, row_struct(spec).alias("_init"))
@@ -77,29 +75,72 @@ def _scan_history(records: DataFrame, spec: LoadSpec, stored: DataFrame | None)
     out_type = T.ArrayType(T.StructType([
         T.StructField("load_no", T.IntegerType()), T.StructField("attempt", T.IntegerType()),
         T.StructField("before", row_type), T.StructField("after", row_type)]))
+    # ``ranked`` is sorted by fetch, then rank: l1 (rank 1) precedes its l2.
+    # The fold keeps the stored row in ``cur`` and the pending l1 in ``l1``.
 
     def step(acc, x):
-        cur = acc["cur"]
-        nxt = (F.when(cur.isNotNull() & (cur["md5_hash"] == x["l1"]["md5_hash"]),
-                      F.coalesce(x["l2"], cur))
-               .otherwise(x["l1"]))
-        entry = F.struct(x["load_no"].alias("load_no"), x["attempt"].alias("attempt"),
-                         cur.alias("before"), nxt.alias("after"))
-        return F.struct(nxt.alias("cur"),
-                        F.concat(acc["out"], F.array(entry)).alias("out"))
-
-    init_acc = F.struct(F.col("_init").alias("cur"), F.array().cast(out_type).alias("out"))
-    scanned = steps.select(*keys, F.aggregate("steps", init_acc, step)["out"].alias("out"))
-    hist = scanned.select(*keys, F.inline("out"))
-    # Written records: those whose hash differs from the row stored before the fetch.
-    written = (per_hash.join(hist.select(*fetch_key, F.col("before.md5_hash").alias("_b")),
-                             fetch_key)
-               .groupBy(*fetch_key)
-               .agg(F.sum(F.when(F.col("md5_hash").eqNullSafe(F.col("_b")), 0)
-                          .otherwise(F.col("n"))).alias("written"),
-                    F.sum("n").alias("records")))
-    return hist.join(written, fetch_key).select(*keys, *FETCH_ORDER, "before", "after",
-                                                "records", "written")
+        cur, l1, out = acc["cur"], acc["l1"], acc["out"]
+        is_l1 = x["_rank"] == 1
+        same_fetch = (l1.isNotNull() & (l1["load_no"] == x["load_no"])
+                      & (l1["attempt"] == x["attempt"]))
+        # Close the pending fetch (held in l1) when a new fetch starts.
+        closing = is_l1 & l1.isNotNull()
+        new_cur = F.when(closing, _apply(cur, l1["row"], F.lit(None).cast(row_type)))
+        new_cur = new_cur.otherwise(cur)
+        new_out = F.when(closing, F.concat(out, F.array(_entry(l1, cur, new_cur))))
+        new_out = new_out.otherwise(out)
+        # An l2 closes its own fetch immediately.
+        with_l2 = ~is_l1 & same_fetch
+        after_l2 = _apply(cur, l1["row"], x["row"])
+        return F.struct(
+            F.when(with_l2, after_l2).otherwise(new_cur).alias("cur"),
+            F.when(is_l1, F.struct(x["load_no"].alias("load_no"),
+                                   x["attempt"].alias("attempt"), x["row"].alias("row")))
+            .otherwise(F.lit(None).cast(l1_type)).alias("l1"),
+            F.when(with_l2, F.concat(out, F.array(_entry(l1, cur, after_l2))))
+            .otherwise(new_out).alias("out"))
+
+    def finish_fold(acc):
+        cur, l1, out = acc["cur"], acc["l1"], acc["out"]
+        last = _apply(cur, l1["row"], F.lit(None).cast(row_type))
+        return F.when(l1.isNotNull(), F.concat(out, F.array(_entry(l1, cur, last)))) \
+            .otherwise(out)
+
+    l1_type = T.StructType([T.StructField("load_no", T.IntegerType()),
+                            T.StructField("attempt", T.IntegerType()),
+                            T.StructField("row", row_type)])
+    init_acc = F.struct(F.col("_init").alias("cur"), F.lit(None).cast(l1_type).alias("l1"),
+                        F.array().cast(out_type).alias("out"))
+    scanned = steps.select(*keys, F.aggregate("ranked", init_acc, step, finish_fold)
+                           .alias("out"))
+    return scanned.select(*keys, F.inline("out"))
+
+
+def _apply(cur, l1_row, l2_row):
+    """The stored row after a fetch whose last record is l1 and last other-hash record l2."""
+    return (F.when(cur.isNotNull() & (cur["md5_hash"] == l1_row["md5_hash"]),
+                   F.coalesce(l2_row, cur))
+            .otherwise(l1_row))
+
+
+def _entry(l1, before, after):
+    return F.struct(l1["load_no"].alias("load_no"), l1["attempt"].alias("attempt"),
+                    before.alias("before"), after.alias("after"))
+
+
+def with_counts(history: DataFrame, records: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Add per key and fetch ``records`` and ``written`` (records not dropped)."""
+    keys = list(spec.key)
+    fetch_key = keys + FETCH_ORDER
+    if "written" in history.columns:
+        return history
+    counts = (records.join(history.select(*fetch_key, F.col("before.md5_hash").alias("_b")),
+                           fetch_key)
+              .groupBy(*fetch_key)
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.sum(F.when(F.col("md5_hash").eqNullSafe(F.col("_b")), 0).otherwise(1))
+                   .alias("written")))
+    return history.join(counts, fetch_key)
 
 
 def _scan_dropped(records: DataFrame, history: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -175,6 +216,6 @@ def hash_filter_history(records: DataFrame, spec: LoadSpec,
     dropped = _scan_dropped(isolated, history, spec)
     t_hist, t_dropped = _replay_exact(tangled, spec, tan_stored)
     if t_hist is not None:
-        history = history.unionByName(t_hist)
+        history = history.unionByName(t_hist.select(*history.columns))
         dropped = dropped.unionByName(t_dropped.select(*dropped.columns))
     return history, dropped

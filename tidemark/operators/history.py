@@ -87,8 +87,8 @@ def fetch_history(records: DataFrame, spec: LoadSpec) -> DataFrame:
     first-insert loads every record is written, so ``written == records``.
     """
     if spec.skip_stored_hashes:
-        from tidemark.operators.change_filter import hash_filter_history
-        return hash_filter_history(records, spec)[0]
+        from tidemark.operators.change_filter import hash_filter_history, with_counts
+        return with_counts(hash_filter_history(records, spec)[0], records, spec)
     keys = list(spec.key)
     summary = fetch_summary(records, spec)
     w = Window.partitionBy(*keys).orderBy(*FETCH_ORDER)

@@ -76,7 +76,10 @@ class PreparedFeed:
         if max_load_no is not None:
             recs = recs.filter(F.col("load_no") <= max_load_no)
         self.distinct = distinct
-        self.records = prepare(recs, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        # The payload text and its map are not needed once typed; keeping them out
+        # of the cache keeps it close to the size of the typed columns.
+        self.records = (prepare(recs, spec).drop("fields", "payload")
+                        .persist(StorageLevel.MEMORY_AND_DISK))
         self._outcomes: list | None = None
 
     def outcome_rows(self) -> list:

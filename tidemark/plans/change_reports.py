@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.jsontext import member, python_float_text
-from tidemark.operators.change_filter import hash_filter_history
+from tidemark.operators.change_filter import hash_filter_history, with_counts
 from tidemark.operators.history import (
     FETCH_ORDER, fetch_history, page_order, row_struct, rows_differ,
 )
@@ -55,7 +55,8 @@ class LoadTrace:
         self.feed = PreparedFeed(landed, spec, distinct=True)
         self.records = self.feed.applied()
         if spec.skip_stored_hashes:
-            self.history, self.dropped = hash_filter_history(self.records, spec)
+            history, self.dropped = hash_filter_history(self.records, spec)
+            self.history = with_counts(history, self.records, spec)
         else:
             self.history, self.dropped = fetch_history(self.records, spec), None
 
