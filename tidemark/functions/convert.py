@@ -17,9 +17,12 @@ def is_number_text(text: Column) -> Column:
 
 
 def as_decimal(text: Column, precision: int = 38, scale: int = 18) -> Column:
-    """The exact number as a decimal; NULL when not a number or out of range."""
-    return F.when(is_number_text(text),
-                  F.trim(text).try_cast(f"decimal({precision},{scale})"))
+    """The exact number as a decimal; NULL when not a number or out of range.
+
+    Spark's text-to-decimal cast accepts exactly the plain decimal literals of
+    ``NUMBER_TEXT`` (after trimming), so no separate pattern check is needed.
+    """
+    return F.trim(text).try_cast(f"decimal({precision},{scale})")
 
 
 def as_int_rounded(text: Column) -> Column:

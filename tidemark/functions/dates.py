@@ -36,30 +36,40 @@ def _from_parts(canonical: Column) -> Column:
 
     Seconds of 60 would roll into the next minute; they are invalid here, as
     are impossible dates and times (``try_make_timestamp_ntz`` gives NULL).
+    Every reference to ``canonical`` is unconditional, so Spark evaluates it
+    once per row.
     """
     parts = F.split(canonical, ",")
     second = parts.getItem(5).cast("decimal(16,6)")
-    return F.when(second < 60, F.try_make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         parts.getItem(0).cast("int"), parts.getItem(1).cast("int"),
         parts.getItem(2).cast("int"), parts.getItem(3).cast("int"),
-        parts.getItem(4).cast("int"), second))
+        parts.getItem(4).cast("int"), F.when(second < 60, second))
+
+
+def _rewrite(text: Column, pattern: str, template: str) -> Column:
+    """``template`` filled from ``pattern``'s groups; NULL when ``text`` does not match.
+
+    Every template holds commas and no pattern matches a comma, so a rewrite
+    that changed nothing means no match.
+    """
+    out = F.regexp_replace(text, pattern, template)
+    return F.when(out != text, out)
 
 
 def parse_lenient(text: Column) -> Column:
     """Three-layout rule; NULL for empty, unmatched or impossible dates."""
-    canonical = (F.when(text.rlike(LENIENT_YMD_HMS),
-                        F.regexp_replace(text, LENIENT_YMD_HMS, "$1,$2,$3,$4,$5,$6"))
-                 .when(text.rlike(LENIENT_MDY_HM),
-                       F.regexp_replace(text, LENIENT_MDY_HM, "$3,$1,$2,$4,$5,0"))
-                 .when(text.rlike(LENIENT_MDY),
-                       F.regexp_replace(text, LENIENT_MDY, "$3,$1,$2,0,0,0")))
+    slash_hm = _rewrite(text, LENIENT_MDY_HM, "$3,$1,$2,$4,$5,0")
+    canonical = (F.when(text.contains("-"),
+                        _rewrite(text, LENIENT_YMD_HMS, "$1,$2,$3,$4,$5,$6"))
+                 .when(text.contains("/"),
+                       F.coalesce(slash_hm, _rewrite(text, LENIENT_MDY, "$3,$1,$2,0,0,0"))))
     return _from_parts(canonical)
 
 
 def parse_strict(text: Column) -> Column:
     """Month/day/year hour:minute only; NULL for anything else."""
-    canonical = F.when(text.rlike(STRICT_MDY_HM),
-                       F.regexp_replace(text, STRICT_MDY_HM, "$3,$1,$2,$4,$5,0"))
+    canonical = F.when(text.contains("/"), _rewrite(text, STRICT_MDY_HM, "$3,$1,$2,$4,$5,0"))
     return _from_parts(canonical)
 
 
@@ -70,9 +80,8 @@ def strict_ok(text: Column) -> Column:
 
 def parse_db_timestamp(text: Column) -> Column:
     """The database's text-to-timestamp cast for ISO and month-first forms."""
-    iso = F.regexp_replace(text, DB_ISO, "$1,$2,$3,0$4,0$5,0$6.$70")
-    mdy = F.regexp_replace(text, DB_MDY, "$3,$1,$2,0$4,0$5,0$6")
-    canonical = F.when(text.rlike(DB_ISO), iso).when(text.rlike(DB_MDY), mdy)
+    canonical = (F.when(text.contains("-"), _rewrite(text, DB_ISO, "$1,$2,$3,0$4,0$5,0$6.$70"))
+                 .when(text.contains("/"), _rewrite(text, DB_MDY, "$3,$1,$2,0$4,0$5,0$6")))
     return _from_parts(canonical)
 
 

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 # Reader options matching a strict JSON parser: no single-quoted strings.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
-# A JSON object must be the whole payload; Spark's reader stops after the first
-# value, so text after the closing brace is rejected here.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# JSON's insignificant whitespace.
+_JSON_SPACE = " \t\n\r"
 
 # Java's exponent form of a double: one digit, a fraction, an exponent.
 _JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
@@ -39,7 +38,10 @@ def payload_fields(payload: Column) -> Column:
     :func:`member` to get Python's form.
     """
     parsed = F.from_json(payload, "map<string,string>", JSON_OPTIONS)
-    return F.when(payload.rlike(_OBJECT_SHAPE), parsed)
+    # A JSON object must be the whole payload; Spark's reader stops after the
+    # first value, so text after the closing brace is rejected here.
+    body = F.trim(payload, F.lit(_JSON_SPACE))
+    return F.when(body.startswith("{") & body.endswith("}"), parsed)
 
 
 def is_json_object(fields: Column) -> Column:
@@ -83,7 +85,7 @@ def python_float_text(value: Column) -> Column:
 
 def value_text(raw: Column, payload: Column | None = None) -> Column:
     """Python's text for a raw map value (see :func:`member`)."""
-    looks_java = raw.rlike(_JAVA_SCI)
+    looks_java = raw.contains("E") & raw.rlike(_JAVA_SCI)
     if payload is not None:
         looks_java = looks_java & ~payload.contains(F.concat(F.lit('"'), raw, F.lit('"')))
     return F.when(looks_java, java_sci_to_python(raw)).otherwise(raw)

@@ -58,6 +58,32 @@ def record_verdict() -> F.Column:
             .when(~F.col("value_ok"), F.lit(REASON_BAD_VALUE)))
 
 
+def _verdicts(landed: LandedFeeds, checked: DataFrame, specs: tuple[LoadSpec, ...],
+              max_load_no: int | None = None) -> DataFrame:
+    """Fetch verdicts from per-record checks (``is_object``, ``key_ok``, ``value_ok``).
+
+    Two aggregation levels: per record (collapsing landing copies), then per
+    fetch.  Both combine map-side.
+    """
+    per_record = (checked.groupBy(*FETCH_COLS, "response_id", "pos")
+                  .agg(F.bool_and("is_object").alias("o"),
+                       F.bool_and(~F.col("is_object") | F.col("key_ok")).alias("k"),
+                       F.bool_and(~F.col("is_object") | F.col("value_ok")).alias("v")))
+    per_fetch = (per_record.groupBy(*FETCH_COLS)
+                 .agg(F.count(F.lit(1)).alias("records"), F.bool_and("o").alias("json_ok"),
+                      F.bool_and("k").alias("keys_ok"), F.bool_and("v").alias("values_ok")))
+    fetches = landed.fetches(specs)
+    if max_load_no is not None:
+        fetches = fetches.filter(F.col("load_no") <= max_load_no)
+    out = fetches.join(per_fetch, FETCH_COLS, "left").select(
+        *FETCH_COLS, "pages", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        "status_ok", F.coalesce("json_ok", F.lit(True)).alias("json_ok"),
+        F.coalesce("keys_ok", F.lit(True)).alias("keys_ok"),
+        F.coalesce("values_ok", F.lit(True)).alias("values_ok"), "stamp", "first_at")
+    return out.withColumn("applied", F.col("status_ok") & F.col("json_ok")
+                          & F.col("keys_ok") & F.col("values_ok"))
+
+
 class PreparedFeed:
     """One endpoint's landed records, parsed and typed once for a job.
 
@@ -84,28 +110,7 @@ class PreparedFeed:
 
     def outcome_rows(self) -> list:
         if self._outcomes is None:
-            recs = self.records
-            checks = (recs.groupBy(*FETCH_COLS)
-                      .agg(F.bool_and("is_object").alias("json_ok"),
-                           F.bool_and(~F.col("is_object") | F.col("key_ok")).alias("keys_ok"),
-                           F.bool_and(~F.col("is_object") | F.col("value_ok"))
-                           .alias("values_ok")))
-            ids = recs.select(*FETCH_COLS, "response_id", "pos")
-            if not self.distinct:
-                ids = ids.distinct()
-            counts = ids.groupBy(*FETCH_COLS).agg(F.count(F.lit(1)).alias("records"))
-            fetches = self.landed.fetches((self.spec,))
-            if self.max_load_no is not None:
-                fetches = fetches.filter(F.col("load_no") <= self.max_load_no)
-            out = (fetches.join(checks, FETCH_COLS, "left").join(counts, FETCH_COLS, "left"))
-            out = out.select(
-                *FETCH_COLS, "pages", F.coalesce("records", F.lit(0)).cast("bigint")
-                .alias("records"), "status_ok",
-                F.coalesce("json_ok", F.lit(True)).alias("json_ok"),
-                F.coalesce("keys_ok", F.lit(True)).alias("keys_ok"),
-                F.coalesce("values_ok", F.lit(True)).alias("values_ok"), "stamp", "first_at")
-            out = out.withColumn("applied", F.col("status_ok") & F.col("json_ok")
-                                 & F.col("keys_ok") & F.col("values_ok"))
+            out = _verdicts(self.landed, self.records, (self.spec,), self.max_load_no)
             self._schema = out.schema
             self._outcomes = out.orderBy(*FETCH_COLS).collect()
         return self._outcomes
@@ -135,15 +140,22 @@ class PreparedFeed:
 
 def fetch_outcomes(landed: LandedFeeds, specs: tuple[LoadSpec, ...],
                    feeds: dict[str, PreparedFeed] | None = None) -> DataFrame:
-    """One row per fetch of the given endpoints with every check and ``applied``."""
-    frames = []
-    for spec in specs:
-        feed = (feeds or {}).get(spec.endpoint)
-        own = feed is None
-        feed = feed or PreparedFeed(landed, spec)
-        frames.append(feed.outcomes())
-        if own:
-            feed.close()
+    """One row per fetch of the given endpoints with every check and ``applied``.
+
+    Endpoints without a prepared feed are checked without type conversion of
+    the columns the checks do not need, all endpoints in one job.
+    """
+    feeds = feeds or {}
+    frames = [feeds[s.endpoint].outcomes() for s in specs if s.endpoint in feeds]
+    rest = tuple(s for s in specs if s.endpoint not in feeds)
+    if rest:
+        checked = None
+        for spec in rest:
+            part = (prepare(landed.records(spec.endpoint, distinct=False), spec, typed=False)
+                    .select(*FETCH_COLS, "response_id", "pos", "is_object", "key_ok",
+                            "value_ok"))
+            checked = part if checked is None else checked.unionByName(part)
+        frames.append(_verdicts(landed, checked, rest))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
