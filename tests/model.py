@@ -346,3 +346,18 @@ def replay(root, endpoint, max_load_no=None, events=None):
             events.append(dict(fetch=fetch, before=before, after=dict(table),
                                written=written, dropped=dropped, rows=rows))
     return table
+
+
+KEY_COLUMNS = {"orders": ["order_id"], "order_items": ["order_id", "order_item_id"],
+               "payments": ["order_id", "payment_sequential"], "products": ["product_id"],
+               "sellers": ["seller_id"], "users": ["user_name"], "feedback": ["feedback_id"]}
+
+
+def entity_key(endpoint, o):
+    """The key text of an object record whose key members are present."""
+    if endpoint == "order_items":
+        return f"{py_text(o['order_id'])}|{to_int_round(o['order_item_id'])}"
+    if endpoint == "payments":
+        seq = 0 if "payment_sequential" not in o else to_int_trunc(o["payment_sequential"])
+        return py_text(o["order_id"]) + ("" if seq is None else f"|{seq}")
+    return py_text(o[KEY_MEMBERS[endpoint][0]])
