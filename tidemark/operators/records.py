@@ -10,6 +10,8 @@ values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +103,12 @@ class PreparedFeed:
         recs = landed.records(spec.endpoint, distinct=distinct)
         if max_load_no is not None:
             recs = recs.filter(F.col("load_no") <= max_load_no)
+        cores = landed.spark.sparkContext.defaultParallelism
+        if not distinct and recs.rdd.getNumPartitions() < cores:
+            # Typing is the costly step of a load; a landing that arrives as
+            # fewer splits than cores (a few large row groups) is spread first.
+            # Large landings already split finely and are left as they are.
+            recs = recs.repartition(cores)
         self.distinct = distinct
         # The payload text and its map are not needed once typed; keeping them out
         # of the cache keeps it close to the size of the typed columns.
@@ -138,6 +146,29 @@ class PreparedFeed:
         self.records.unpersist()
 
 
+def prepared_feeds(landed: LandedFeeds, specs: tuple[LoadSpec, ...], distinct: bool = False,
+                   max_load_no: int | None = None) -> dict[str, PreparedFeed]:
+    """Prepare several endpoints' feeds, judging their fetches as concurrent Spark jobs."""
+    feeds = {s.endpoint: PreparedFeed(landed, s, distinct=distinct, max_load_no=max_load_no)
+             for s in specs}
+    run_concurrently([f.outcome_rows for f in feeds.values()])
+    return feeds
+
+
+def run_concurrently(tasks, workers: int = 8) -> list:
+    """Run independent driver-side job submissions in parallel threads.
+
+    Each task submits its own Spark jobs; the scheduler runs them side by side,
+    which keeps the cluster busy when each job alone is small.  Exceptions are
+    re-raised in the caller.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def fetch_outcomes(landed: LandedFeeds, specs: tuple[LoadSpec, ...],
                    feeds: dict[str, PreparedFeed] | None = None) -> DataFrame:
     """One row per fetch of the given endpoints with every check and ``applied``.

@@ -21,7 +21,7 @@ from tidemark.operators.change_filter import hash_filter_history, with_counts
 from tidemark.operators.history import (
     FETCH_ORDER, fetch_history, page_order, row_struct, rows_differ,
 )
-from tidemark.operators.records import PreparedFeed, prepare
+from tidemark.operators.records import PreparedFeed, prepare, prepared_feeds, run_concurrently
 from tidemark.plans.loads import apply_records, build_table
 from tidemark.plans.specs import ALL_SPECS, SPECS, LoadSpec
 from tidemark.session import checkpoint_root, configure
@@ -68,6 +68,11 @@ class LoadTrace:
                                  ["response_id", "pos"], "left_anti")
 
 
+def load_traces(landed: LandedFeeds, specs) -> list[LoadTrace]:
+    """Traces of several loads, prepared as concurrent Spark jobs."""
+    return run_concurrently([lambda s=s: LoadTrace(landed, s) for s in specs])
+
+
 def _delivered(trace: LoadTrace) -> DataFrame:
     """Per fetch and key actually written: the action and the stored hash after it."""
     spec = trace.spec
@@ -84,7 +89,7 @@ def changed_keys_per_load(spark: SparkSession, root: str) -> DataFrame:
     """Change feed: every key an applied fetch wrote, as inserted, updated or unchanged."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    traces = [LoadTrace(landed, s) for s in ALL_SPECS]
+    traces = load_traces(landed, ALL_SPECS)
     return finish(_union([_delivered(t) for t in traces]), [t.feed for t in traces])
 
 
@@ -92,7 +97,7 @@ def load_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per applied fetch: keys inserted, changed and unchanged, and payments skipped."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    traces = [LoadTrace(landed, s) for s in ALL_SPECS]
+    traces = load_traces(landed, ALL_SPECS)
     parts = []
     for t in traces:
         counts = (_delivered(t).groupBy("endpoint", *FETCH_ORDER)
@@ -138,7 +143,7 @@ def null_overwrites(spark: SparkSession, root: str) -> DataFrame:
     """Upserts that replaced a stored non-NULL value with NULL, per record and column."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    traces = [LoadTrace(landed, s) for s in ALL_SPECS]
+    traces = load_traces(landed, ALL_SPECS)
     return finish(_union([_null_overwrites(t) for t in traces]), [t.feed for t in traces])
 
 
@@ -168,10 +173,10 @@ def replay_last_fetch_check(spark: SparkSession, root: str) -> DataFrame:
     """Re-apply each endpoint's last applied fetch to its final table and count changed rows."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    feeds, parts = [], []
+    prepared = prepared_feeds(landed, ALL_SPECS, distinct=True)
+    feeds, parts = list(prepared.values()), []
     for spec in ALL_SPECS:
-        feed = PreparedFeed(landed, spec, distinct=True)
-        feeds.append(feed)
+        feed = prepared[spec.endpoint]
         final = build_table(landed, spec, feed)
         applied = feed.applied_fetches()
         if not applied:
@@ -312,8 +317,8 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows whose order, product or seller reference matches no staged parent key."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    feeds = {e: PreparedFeed(landed, SPECS[e]) for e in
-             ("orders", "order_items", "payments", "products", "sellers", "feedback")}
+    feeds = prepared_feeds(landed, tuple(SPECS[e] for e in (
+        "orders", "order_items", "payments", "products", "sellers", "feedback")))
     tables = {e: build_table(landed, SPECS[e], f) for e, f in feeds.items()}
     checks = [("order_items", "order_id", "orders", "order_id"),
               ("payments", "order_id", "orders", "order_id"),
@@ -337,7 +342,7 @@ def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per order: staged item prices plus freight against staged payments."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    feeds = {e: PreparedFeed(landed, SPECS[e]) for e in ("order_items", "payments")}
+    feeds = prepared_feeds(landed, (SPECS["order_items"], SPECS["payments"]))
     items = build_table(landed, SPECS["order_items"], feeds["order_items"])
     pays = build_table(landed, SPECS["payments"], feeds["payments"])
     zero = F.lit(0).cast("decimal(38,18)")

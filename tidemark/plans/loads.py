@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.change_filter import hash_filter_history
 from tidemark.operators.history import fetch_history, fold_latest, table_from_history
-from tidemark.operators.records import PreparedFeed, fetch_outcomes
+from tidemark.operators.records import PreparedFeed, fetch_outcomes, run_concurrently
 from tidemark.plans.specs import ALL_SPECS, SPECS, LoadSpec
 from tidemark.sinks.publish import VersionedTable
 from tidemark.sources.landed import LandedFeeds
@@ -113,14 +113,15 @@ def run_all_loads(landed: LandedFeeds, target_root: str,
 
     Returns, per table, ``None`` on success or the error text.
     """
-    errors: dict[str, str | None] = {}
-    for spec in specs:
+    def one(spec: LoadSpec) -> str | None:
         try:
             run_load(landed, spec, f"{target_root.rstrip('/')}/{spec.table}")
-            errors[spec.table] = None
+            return None
         except Exception as exc:  # a broken load must not stop the others
-            errors[spec.table] = f"{type(exc).__name__}: {exc}"
-    return errors
+            return f"{type(exc).__name__}: {exc}"
+
+    results = run_concurrently([lambda s=s: one(s) for s in specs])
+    return {spec.table: err for spec, err in zip(specs, results)}
 
 
 def spec_for(endpoint: str) -> LoadSpec:
