@@ -84,5 +84,15 @@ class LandedFeeds:
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """Drop exact landing copies; rows equal in ``(response_id, pos)`` are copies."""
-    return feed.dropDuplicates(["response_id", "pos"])
+    """Drop exact landing copies; rows equal in ``(response_id, pos)`` are copies.
+
+    Only pages landed more than once need de-duplication.  They are found from
+    the narrow ``(response_id, pos)`` columns; rows of all other pages pass
+    through without shuffling their payloads.
+    """
+    repeated = (feed.groupBy("response_id", "pos").count().filter(F.col("count") > 1)
+                .select("response_id").distinct())
+    once = feed.join(repeated, "response_id", "left_anti")
+    twice = (feed.join(repeated, "response_id", "left_semi")
+             .dropDuplicates(["response_id", "pos"]))
+    return once.unionByName(twice)
