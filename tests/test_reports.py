@@ -320,3 +320,98 @@ def test_case_conflicting_user_names(spark, odd):
     got = {(r.user_name, r.folded, r.group_size)
            for r in fetch_reports.case_conflicting_user_names(spark, odd).collect()}
     assert got == want
+
+
+def test_orphan_references(spark, odd):
+    tables = {ep: model.replay(odd, ep) for ep in
+              ("orders", "order_items", "payments", "products", "sellers", "feedback")}
+    parents = {"orders": {k[0] for k in tables["orders"]},
+               "products": {k[0] for k in tables["products"]},
+               "sellers": {k[0] for k in tables["sellers"]}}
+    checks = [("order_items", "order_id", "orders"), ("payments", "order_id", "orders"),
+              ("feedback", "order_id", "orders"), ("order_items", "product_id", "products"),
+              ("order_items", "seller_id", "sellers")]
+    want = set()
+    for child, col, parent in checks:
+        for key, row in tables[child].items():
+            if row[col] is not None and row[col] not in parents[parent]:
+                want.add((child, key_text(child, key), f"{child}.{col}", row[col]))
+    got = {tuple(r) for r in change_reports.orphan_references(spark, odd).collect()}
+    assert got == want
+
+
+def test_order_payment_reconciliation(spark, odd):
+    from decimal import Decimal
+    items, pays = model.replay(odd, "order_items"), model.replay(odd, "payments")
+    acc = defaultdict(lambda: [0, 0, Decimal(0), Decimal(0)])
+    for row in items.values():
+        a = acc[row["order_id"]]
+        a[0] += 1
+        a[2] += (row["price"] or 0) + (row["freight_value"] or 0)
+    for row in pays.values():
+        a = acc[row["order_id"]]
+        a[1] += 1
+        a[3] += row["payment_value"] or 0
+    want = {k: (a[0], a[1], a[2], a[3], a[3] - a[2]) for k, a in acc.items()}
+    got = {r.order_id: (r.item_rows, r.payment_rows, r.billed, r.paid, r.difference)
+           for r in change_reports.order_payment_reconciliation(spark, odd).collect()}
+    assert got == want
+
+
+def test_late_order_records(spark, odd):
+    import datetime as dt
+    ev = events(odd, "orders")
+    landed = model.Landed(odd)
+    firsts = {f: min(model.utc_naive(p["fetched_at"]) for p in pages)
+              for f, pages in landed.fetches("orders").items()}
+    first_fetch = ev[0]["fetch"]
+    seen, want = set(), {}
+    for e in ev:
+        last = {}
+        for rid, pos, key, row in e["rows"]:
+            last[key] = row
+        for key, row in last.items():
+            if key in seen:
+                continue
+            seen.add(key)
+            start = firsts[e["fetch"]]
+            if (e["fetch"] != first_fetch and row["order_date"] is not None
+                    and row["order_date"] < start - dt.timedelta(days=28)):
+                lag = int((start - row["order_date"]).total_seconds() // 3600)
+                want[key[0]] = (e["fetch"][0], e["fetch"][1], row["order_date"], lag)
+    got = {r.order_id: (r.load_no, r.attempt, r.order_date, r.lag_hours)
+           for r in change_reports.late_order_records(spark, odd).collect()}
+    assert got == want
+
+
+def test_retry_and_freshness(spark, odd):
+    v = verdicts(odd)
+    per_load = defaultdict(dict)
+    for (ep, ln, at), x in v.items():
+        per_load[(ep, ln)][at] = x["applied"]
+    want = {}
+    for (ep, ln), atts in per_load.items():
+        applied = sorted(a for a, ok in atts.items() if ok)
+        want[(ep, ln)] = (len(atts), len(applied), applied[0] if applied else None,
+                          "applied" if applied else "lost",
+                          atts.get(1) is False and bool(applied) and applied[0] > 1)
+    got = {(r.endpoint, r.load_no): (r.attempts, r.applied_attempts, r.first_applied_attempt,
+                                     r.outcome, r.retried_ok)
+           for r in fetch_reports.load_retry_summary(spark, odd).collect()}
+    assert got == want
+    landed = model.Landed(odd)
+    want = {}
+    for ep in ENDPOINTS:
+        fetches = sorted(k[1:] for k in v if k[0] == ep)
+        applied = [f for f in fetches if v[(ep,) + f]["applied"]]
+        last = max(applied) if applied else None
+        at = (max(model.utc_naive(p["fetched_at"]) for p in landed.fetches(ep)[last])
+              if last else None)
+        failed = sum(1 for f in fetches if not v[(ep,) + f]["applied"]
+                     and (last is None or f > last))
+        lost = sum(1 for (e, ln) in per_load if e == ep and not any(per_load[(e, ln)].values()))
+        want[ep] = (last[0] if last else None, last[1] if last else None, at, failed, lost)
+    got = {r.endpoint: (r.last_applied_load, r.last_applied_attempt, r.last_applied_at,
+                        r.failed_since, r.lost_loads)
+           for r in fetch_reports.staging_freshness(spark, odd).collect()}
+    assert got == want

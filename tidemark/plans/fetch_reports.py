@@ -123,8 +123,8 @@ def load_retry_summary(spark: SparkSession, root: str) -> DataFrame:
                     "first_applied_attempt",
                     F.when(F.col("applied_attempts") > 0, "applied").otherwise("lost")
                     .alias("outcome"),
-                    (F.coalesce("_first_failed", F.lit(False))
-                     & (F.col("first_applied_attempt") > 1)).alias("retried_ok"))
+                    F.coalesce(F.col("_first_failed") & (F.col("first_applied_attempt") > 1),
+                               F.lit(False)).alias("retried_ok"))
 
 
 def duplicate_keys_per_fetch(spark: SparkSession, root: str) -> DataFrame:
