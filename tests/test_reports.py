@@ -415,3 +415,149 @@ def test_retry_and_freshness(spark, odd):
                         r.failed_since, r.lost_loads)
            for r in fetch_reports.staging_freshness(spark, odd).collect()}
     assert got == want
+
+
+def _py_member_text(v):
+    if isinstance(v, float):
+        return repr(v)
+    return model.py_text(v)
+
+
+def test_payload_field_profile(spark, odd):
+    from tidemark.plans.specs import SPECS
+    want = {}
+    for ep in ENDPOINTS:
+        objs = [o for _, (p, o) in _objects(odd, ep).items() if o is not None]
+        names = set(SPECS[ep].expected_members) | {k for o in objs for k in o}
+        for n in names:
+            vals = [o[n] for o in objs if n in o]
+            kinds = Counter("null" if v is None else "string" if isinstance(v, str) else
+                            "number" if isinstance(v, (int, float)) and not isinstance(v, bool)
+                            else "other" for v in vals)
+            want[(ep, n)] = (n in SPECS[ep].expected_members, len(vals), len(objs) - len(vals),
+                             kinds["null"], kinds["string"], kinds["number"], kinds["other"])
+    got = {(r.endpoint, r.member): (r.expected, r.present, r.absent, r.nulls, r.strings,
+                                    r.numbers, r.others)
+           for r in fetch_reports.payload_field_profile(spark, odd).collect()}
+    assert got == want
+
+
+def test_top_repeated_keys(spark, odd):
+    landed = model.Landed(odd)
+    counts = defaultdict(Counter)
+    for ep in ENDPOINTS:
+        for fetch, recs in landed.records(ep).items():
+            for rid, pos, payload in recs:
+                o = model.parse_obj(payload)
+                if o is None or any(o.get(k) is None for k in model.KEY_MEMBERS[ep]):
+                    continue
+                counts[ep][model.entity_key(ep, o)] += 1
+    want = set()
+    for ep, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+        want |= {(ep, i + 1, k, n) for i, (k, n) in enumerate(ranked)}
+    got = {tuple(r) for r in fetch_reports.top_repeated_keys(spark, odd).collect()}
+    assert got == want
+
+
+def test_explode_and_quarantine(spark, odd):
+    landed = model.Landed(odd)
+    want_fields, want_bad = {}, {}
+    for ep in ENDPOINTS:
+        for fetch, recs in landed.records(ep).items():
+            for rid, pos, payload in recs:
+                o = model.parse_obj(payload)
+                want_fields[(rid, pos)] = (ep, fetch, None if o is None else
+                                           {k: _py_member_text(v) for k, v in o.items()})
+                if o is None:
+                    reason = "not_json_object"
+                elif any(o.get(k) is None for k in model.KEY_MEMBERS[ep]):
+                    reason = "null_key"
+                elif not model.row_for(ep, o, None)[2]:
+                    reason = "bad_value"
+                else:
+                    continue
+                want_bad[(rid, pos)] = (ep, fetch, reason, payload)
+    got = {(r.response_id, r.pos): (r.endpoint, (r.load_no, r.attempt), r.fields)
+           for r in record_queries.explode_feed_records(spark, odd).collect()}
+    assert got == want_fields
+    got = {(r.response_id, r.pos): (r.endpoint, (r.load_no, r.attempt), r.reason, r.payload)
+           for r in fetch_reports.quarantine_bad_records(spark, odd).collect()}
+    assert got == want_bad
+
+
+def test_fold_order_versions(spark, odd):
+    landed = model.Landed(odd)
+    want = {}
+    for fetch, recs in landed.records("orders").items():
+        groups = defaultdict(list)
+        for rid, pos, payload in recs:
+            o = model.parse_obj(payload)
+            if o is not None and o.get("order_id") is not None:
+                groups[model.py_text(o["order_id"])].append(model.row_for("orders", o, None)[1])
+        for k, rows in groups.items():
+            want[fetch + (k,)] = (len(rows), rows[0]["product_id"], rows[0]["customer_id"],
+                                  rows[-1]["quantity"], rows[-1]["order_date"],
+                                  rows[-1]["md5_hash"])
+    got = {(r.load_no, r.attempt, r.order_id): (r.versions, r.product_id, r.customer_id,
+                                                r.quantity, r.order_date, r.md5_hash)
+           for r in change_reports.fold_order_versions(spark, odd).collect()}
+    assert got == want
+
+
+def test_approx_estimates_within_bounds(spark, sf01):
+    exact = {}
+    for r in fetch_reports.key_delivery_history(spark, sf01).collect():
+        exact[r.endpoint] = exact.get(r.endpoint, 0) + 1
+    for r in fetch_reports.approx_distinct_keys_per_fetch(spark, sf01).collect():
+        assert r.approx_keys >= 0
+    got = {(r.endpoint, r.member): r.approx_values
+           for r in fetch_reports.approx_distinct_values_per_member(spark, sf01).collect()}
+    for ep in ENDPOINTS:
+        key = model.KEY_MEMBERS[ep][0]
+        if ep in ("products", "sellers", "users", "feedback", "orders"):
+            distinct = len({_py_member_text(o[key]) for _, (p, o) in _objects(sf01, ep).items()
+                            if o is not None and o.get(key) is not None})
+            assert abs(got[(ep, key)] - distinct) <= 0.05 * distinct
+
+
+def test_refresh_all_staging(spark, sf001):
+    v = verdicts(sf001)
+    want = {}
+    for ep in ENDPOINTS:
+        applied = sum(1 for k, x in v.items() if k[0] == ep and x["applied"])
+        failed = sum(1 for k, x in v.items() if k[0] == ep and not x["applied"])
+        want[ep] = (len(model.replay(sf001, ep)), applied, failed)
+    got = {r.table_name: (r.row_count, r.fetches_applied, r.fetches_failed)
+           for r in loads.refresh_all_staging(spark, sf001).collect()}
+    assert got == want
+
+
+def test_hash_collisions(spark, odd):
+    got = {(r.endpoint, r.md5_hash): (r.variants, r.records)
+           for r in change_reports.hash_collisions(spark, odd).collect()}
+    by_hash = defaultdict(lambda: (set(), 0))
+    for ep in ("payments", "order_items", "products", "sellers", "users", "feedback"):
+        for _, (p, o) in _objects(odd, ep).items():
+            if o is None:
+                continue
+            key, row, ok = model.row_for(ep, o, None)
+            if not ok:
+                continue
+            if ep == "payments":
+                vals = (row["order_id"], str(row["payment_sequential"]), row["payment_type"],
+                        str(row["payment_installments"]),
+                        repr(float(model.py_text(o.get("payment_value", 0.0)))))
+            elif ep == "feedback":
+                vals = tuple(_py_member_text(o.get(n)) for n in (
+                    "feedback_id", "order_id", "customer_id", "feedback_score", "comments")) + (
+                    row["feedback_date"].strftime("%Y-%m-%d %H:%M:%S")
+                    if row["feedback_date"] else None,)
+            else:
+                from tidemark.plans.specs import SPECS
+                vals = tuple(_py_member_text(o.get(n)) for n in SPECS[ep].expected_members)
+            s, n = by_hash[(ep, row["md5_hash"])]
+            s.add(vals)
+            by_hash[(ep, row["md5_hash"])] = (s, n + 1)
+    want = {k: (len(s), n) for k, (s, n) in by_hash.items() if len(s) >= 2}
+    assert got == want

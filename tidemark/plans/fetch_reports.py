@@ -203,7 +203,7 @@ def _member_values(landed: LandedFeeds, spec: LoadSpec) -> DataFrame:
     df = (feed.withColumn("fields", payload_fields(p)).filter(F.col("fields").isNotNull())
           .withColumn("typed", F.from_json(p, "map<string,variant>", JSON_OPTIONS)))
     exploded = df.select(F.explode("fields").alias("member", "raw"), "typed", "payload")
-    kind = F.schema_of_variant(F.col("typed").getItem(F.col("member")))
+    kind = F.schema_of_variant(F.col("typed")[F.col("member")])
     json_type = (F.when(F.col("raw").isNull(), "null")
                  .when(kind == "STRING", "string")
                  .when(kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
