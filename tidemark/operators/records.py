@@ -26,7 +26,8 @@ REASON_NULL_KEY = "null_key"
 REASON_BAD_VALUE = "bad_value"
 
 
-def prepare(records: DataFrame, spec: LoadSpec, typed: bool = True) -> DataFrame:
+def prepare(records: DataFrame, spec: LoadSpec, typed: bool = True,
+            keys_only: bool = False) -> DataFrame:
     """Add ``fields``, ``is_object``, ``key_ok``, ``value_ok`` and, with ``typed``,
     the table's business columns, ``md5_hash`` and ``entity_key``.
 
@@ -47,6 +48,12 @@ def prepare(records: DataFrame, spec: LoadSpec, typed: bool = True) -> DataFrame
     if not typed:
         return df.drop(*member_names)
     converted = spec.convert(m)
+    if keys_only:
+        types = dict(spec.columns)
+        cols = [converted[k].cast(types[k]).alias(k) for k in spec.key]
+        df = df.select(*records.columns, "fields", "is_object", "key_ok", "value_ok", *cols)
+        return df.withColumn("entity_key",
+                             spec.entity_key({c: F.col(c) for c in spec.key}))
     cols = [converted[name].cast(dtype).alias(name) for name, dtype in spec.columns]
     df = df.select(*records.columns, "fields", "is_object", "key_ok", "value_ok", *cols,
                    spec.row_hash(m).alias("md5_hash"))

@@ -28,7 +28,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def keyed_records(landed: LandedFeeds, spec: LoadSpec) -> DataFrame:
     """Distinct records that are JSON objects with their key, and the key as text."""
-    recs = prepare(landed.records(spec.endpoint, distinct=True), spec)
+    recs = prepare(landed.records(spec.endpoint, distinct=True), spec, keys_only=True)
     return (recs.filter(F.col("is_object") & F.col("key_ok"))
             .select("endpoint", "load_no", "attempt", "response_id", "pos", "payload",
                     "entity_key"))
