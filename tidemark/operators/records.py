@@ -2,7 +2,7 @@
 
 ``prepare`` turns landed records into typed rows: it parses the payload once
 into a text map, evaluates the spec's key and value rules, converts members to
-column types and computes the stored hash.  ``fetch_outcomes`` then judges each
+column types and computes the stored hash.  ``fetch_outcomes`` then checks each
 fetch all-or-nothing, as a load does: a fetch applies only when its pages pass
 the status rule and every record is a JSON object with its key and valid
 values.
@@ -97,7 +97,7 @@ class PreparedFeed:
     """One endpoint's landed records, parsed and typed once for a job.
 
     The prepared records are persisted (memory, spilling to disk) because every
-    job reads them at least twice: once to judge the fetches, once to apply
+    job reads them at least twice: once to check the fetches, once to apply
     them.  The fetch verdicts are collected to the driver; they hold one row
     per scheduled fetch, a number set by the load schedule and independent of
     the data volume.  Call :meth:`close` when the job's output is written.

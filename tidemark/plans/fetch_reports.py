@@ -39,7 +39,7 @@ def all_keyed_records(landed: LandedFeeds) -> DataFrame:
 
 
 def load_attempt_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed fetch judged against its load's status, JSON, key and value rules."""
+    """Every landed fetch checked against its load's status, JSON, key and value rules."""
     configure(spark)
     return fetch_outcomes(LandedFeeds(spark, root), ALL_SPECS).select(*OUTCOME_COLS)
 
