@@ -155,7 +155,7 @@ class PreparedFeed:
 
 def prepared_feeds(landed: LandedFeeds, specs: tuple[LoadSpec, ...], distinct: bool = False,
                    max_load_no: int | None = None) -> dict[str, PreparedFeed]:
-    """Prepare several endpoints' feeds, judging their fetches as concurrent Spark jobs."""
+    """Prepare several endpoints' feeds, checking their fetches as concurrent Spark jobs."""
     feeds = {s.endpoint: PreparedFeed(landed, s, distinct=distinct, max_load_no=max_load_no)
              for s in specs}
     run_concurrently([f.outcome_rows for f in feeds.values()])
