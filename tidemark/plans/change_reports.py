@@ -118,18 +118,34 @@ def load_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _null_overwrites(trace: LoadTrace) -> DataFrame:
+    """Records whose update turned a stored non-NULL column into NULL.
+
+    The row just before a written record is the previous written record of its
+    key: looked up within the record's page (bounded by the API's page size),
+    else in the key's previous page of the same fetch (one summary row per
+    page), else the key's row before the fetch.  No step gathers all records
+    of a key.
+    """
     spec = trace.spec
     keys = list(spec.key)
     cols = [c for c in spec.updated if c not in ("md5_hash", "dv_load_timestamp")]
-    written = trace.written().select(*keys, *FETCH_ORDER, "response_id", "pos",
+    fetch_key = keys + FETCH_ORDER
+    written = trace.written().select(*fetch_key, "response_id", "pos",
                                      F.struct(*cols).alias("rec"))
-    w = Window.partitionBy(*keys, *FETCH_ORDER).orderBy("response_id", "pos")
-    written = written.withColumn("prev_in_fetch", F.lag("rec").over(w))
-    before = trace.history.select(*keys, *FETCH_ORDER, "before")
-    joined = written.join(before, keys + FETCH_ORDER)
+    in_page = Window.partitionBy(*fetch_key, "response_id").orderBy("pos")
+    written = written.withColumn("_prev_in_page", F.lag("rec").over(in_page))
+    pages = (written.groupBy(*fetch_key, "response_id")
+             .agg(F.max_by("rec", "pos").alias("_page_last")))
+    by_page = Window.partitionBy(*fetch_key).orderBy("response_id")
+    pages = pages.select(*fetch_key, "response_id",
+                         F.lag("_page_last").over(by_page).alias("_prev_page"))
+    before = trace.history.select(*fetch_key, "before")
+    joined = (written.join(pages, fetch_key + ["response_id"])
+              .join(before, fetch_key))
     before_cols = F.struct(*[F.col(f"before.{c}").alias(c) for c in cols])
-    prev = F.when(F.col("prev_in_fetch").isNotNull(), F.col("prev_in_fetch")).otherwise(
-        before_cols)
+    prev = (F.when(F.col("_prev_in_page").isNotNull(), F.col("_prev_in_page"))
+            .when(F.col("_prev_page").isNotNull(), F.col("_prev_page"))
+            .otherwise(before_cols))
     flagged = F.array(*[F.when(prev.getField(c).isNotNull() & F.col("rec").getField(c).isNull(),
                                F.lit(c)) for c in cols])
     out = joined.select("response_id", "pos", entity_key(spec, F.struct(*keys))
