@@ -57,7 +57,7 @@ def quarantine_bad_records(spark: SparkSession, root: str,
                      .select("endpoint", "load_no", "attempt", "response_id", "pos", "reason",
                              "payload"))
     target = target or fresh_path(spark, "quarantine")
-    union_all(parts).write.mode("overwrite").parquet(target)
+    union_all(parts).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

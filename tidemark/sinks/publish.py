@@ -7,8 +7,8 @@ that has the marker, so a failed or interrupted load is invisible and the
 previous version stays readable.  The version name also records the last fetch
 the table includes, from which the next run resumes.
 
-Old versions are left in place for readers still using them; retention is the
-owner's decision.
+Old versions, and folders of interrupted writes, are left in place; retention
+is the owner's decision.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ class VersionedTable:
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[Version]:
-        """Committed versions, oldest first."""
+    def versions(self, committed: bool = True) -> list[Version]:
+        """Versions, oldest first; only committed ones unless ``committed`` is false."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -58,7 +58,7 @@ class VersionedTable:
             if not m or not status.isDirectory():
                 continue
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 found.append(Version(int(m.group(1)), int(m.group(2)), int(m.group(3)),
                                      f"{self.path}/{name}"))
         return sorted(found, key=lambda v: v.number)
@@ -74,10 +74,14 @@ class VersionedTable:
         return self.spark.read.parquet(version.path)
 
     def publish(self, df: DataFrame, watermark: tuple[int, int]) -> Version:
-        """Write ``df`` as the next version; it becomes visible once fully written."""
-        latest = self.latest()
-        number = (latest.number + 1) if latest else 1
+        """Write ``df`` as the next version; it becomes visible once fully written.
+
+        The number is above every existing version folder, committed or left
+        behind by an interrupted write, so nothing already on disk is replaced.
+        """
+        existing = self.versions(committed=False)
+        number = (existing[-1].number + 1) if existing else 1
         name = f"v{number:06d}_l{watermark[0]}_a{watermark[1]}"
         target = f"{self.path}/{name}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         return Version(number, watermark[0], watermark[1], target)

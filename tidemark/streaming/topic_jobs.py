@@ -15,6 +15,8 @@ messages in producer order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -256,7 +258,18 @@ def stream_orders_to_staging(store: TopicStore, table: VersionedTable, quarantin
         if current is not None and current.load_no >= batch_id:
             return
         good, bad = _orders_batch(batch)
-        bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
+        # A replayed batch whose quarantine was committed keeps it; otherwise it
+        # writes into a folder of its own attempt.
+        spark = batch.sparkSession
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{quarantine.rstrip('/')}/batch={batch_id}")
+        fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        committed = fs.exists(done) and any(
+            fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+            for s in fs.listStatus(done))
+        if not committed:
+            bad.write.mode("errorifexists").parquet(
+                f"{quarantine.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
         table.publish(merge_orders(table.read(current), good), (batch_id, 0))
 
     _run_available(store.stream(topic), checkpoint, lambda q: q.foreachBatch(apply))
