@@ -358,12 +358,14 @@ def test_order_payment_reconciliation(spark, odd):
     assert got == want
 
 
-def test_late_order_records(spark, odd):
+@pytest.mark.parametrize("endpoint,date_col", [("orders", "order_date"),
+                                               ("feedback", "feedback_date")])
+def test_late_first_deliveries(spark, odd, endpoint, date_col):
     import datetime as dt
-    ev = events(odd, "orders")
+    ev = events(odd, endpoint)
     landed = model.Landed(odd)
     firsts = {f: min(model.utc_naive(p["fetched_at"]) for p in pages)
-              for f, pages in landed.fetches("orders").items()}
+              for f, pages in landed.fetches(endpoint).items()}
     first_fetch = ev[0]["fetch"]
     seen, want = set(), {}
     for e in ev:
@@ -375,12 +377,13 @@ def test_late_order_records(spark, odd):
                 continue
             seen.add(key)
             start = firsts[e["fetch"]]
-            if (e["fetch"] != first_fetch and row["order_date"] is not None
-                    and row["order_date"] < start - dt.timedelta(days=28)):
-                lag = int((start - row["order_date"]).total_seconds() // 3600)
-                want[key[0]] = (e["fetch"][0], e["fetch"][1], row["order_date"], lag)
-    got = {r.order_id: (r.load_no, r.attempt, r.order_date, r.lag_hours)
-           for r in change_reports.late_order_records(spark, odd).collect()}
+            if (e["fetch"] != first_fetch and row[date_col] is not None
+                    and row[date_col] < start - dt.timedelta(days=28)):
+                lag = int((start - row[date_col]).total_seconds() // 3600)
+                want[key[0]] = (e["fetch"][0], e["fetch"][1], row[date_col], lag)
+    job = {"orders": change_reports.late_order_records,
+           "feedback": change_reports.late_feedback_records}[endpoint]
+    got = {r[0]: (r.load_no, r.attempt, r[3], r.lag_hours) for r in job(spark, odd).collect()}
     assert got == want
 
 

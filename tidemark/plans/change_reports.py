@@ -226,35 +226,53 @@ def orders_as_of_load(spark: SparkSession, root: str, load_no: int = 6) -> DataF
     return finish(build_table(landed, SPECS["orders"], feed), [feed])
 
 
-def late_order_records(spark: SparkSession, root: str, threshold_days: int = 28) -> DataFrame:
-    """Orders first delivered more than ``threshold_days`` after their order date."""
+def late_first_deliveries(spark: SparkSession, root: str, endpoint: str, date_column: str,
+                          threshold_days: int = 28) -> DataFrame:
+    """Keys first delivered more than ``threshold_days`` after their business date.
+
+    Over applied fetches in order, a key's first delivery is the earliest
+    applied fetch carrying it; keys first seen in the first applied fetch (the
+    initial backfill) are left out.  The date is the last value that fetch
+    gives the key; the lag runs to the fetch's earliest page time.
+    """
     configure(spark)
     landed = LandedFeeds(spark, root)
-    spec = SPECS["orders"]
+    spec = SPECS[endpoint]
+    key = spec.key[0]
     feed = PreparedFeed(landed, spec)
     rows = [r for r in feed.outcome_rows() if r["applied"]]
     if not rows:
-        return finish(spark.createDataFrame([], "order_id string, load_no int, attempt int, "
-                                            "order_date timestamp_ntz, lag_hours bigint"), [feed])
+        return finish(spark.createDataFrame([], f"{key} string, load_no int, attempt int, "
+                                            f"{date_column} timestamp_ntz, lag_hours bigint"),
+                      [feed])
     first_fetch = min((r["load_no"], r["attempt"]) for r in rows)
     starts = spark.createDataFrame([(r["load_no"], r["attempt"], r["first_at"]) for r in rows],
                                    "load_no int, attempt int, first_at timestamp_ntz")
-    per_fetch = (feed.applied().groupBy("order_id", *FETCH_ORDER)
-                 .agg(F.max_by("order_date", page_order()).alias("order_date")))
-    first = (per_fetch.groupBy("order_id")
-             .agg(F.min_by(F.struct(*FETCH_ORDER, "order_date"),
-                           F.struct(*FETCH_ORDER)).alias("f")))
-    first = first.select("order_id", "f.*").join(F.broadcast(starts), FETCH_ORDER)
+    per_fetch = (feed.applied().groupBy(key, *FETCH_ORDER)
+                 .agg(F.max_by(date_column, page_order()).alias("_date")))
+    first = (per_fetch.groupBy(key)
+             .agg(F.min_by(F.struct(*FETCH_ORDER, "_date"), F.struct(*FETCH_ORDER)).alias("f")))
+    first = first.select(key, "f.*").join(F.broadcast(starts), FETCH_ORDER)
     late = first.filter(
         (F.struct(*FETCH_ORDER) != F.struct(F.lit(first_fetch[0]), F.lit(first_fetch[1])))
-        & F.col("order_date").isNotNull()
-        & (F.col("order_date") < F.col("first_at") - F.expr(f"INTERVAL {threshold_days} DAYS")))
+        & F.col("_date").isNotNull()
+        & (F.col("_date") < F.col("first_at") - F.expr(f"INTERVAL {threshold_days} DAYS")))
     lag = F.floor((F.unix_micros(F.col("first_at").cast("timestamp"))
-                   - F.unix_micros(F.col("order_date").cast("timestamp"))) / 3600000000)
-    return finish(late.select("order_id", "load_no", "attempt", "order_date",
+                   - F.unix_micros(F.col("_date").cast("timestamp"))) / 3600000000)
+    return finish(late.select(key, "load_no", "attempt", F.col("_date").alias(date_column),
                               lag.cast("bigint").alias("lag_hours")), [feed])
 
 
+def late_order_records(spark: SparkSession, root: str, threshold_days: int = 28) -> DataFrame:
+    """Orders first delivered more than ``threshold_days`` after their order date."""
+    return late_first_deliveries(spark, root, "orders", "order_date", threshold_days)
+
+
+def late_feedback_records(spark: SparkSession, root: str, threshold_days: int = 28) -> DataFrame:
+    """Feedback first delivered more than ``threshold_days`` after its feedback date."""
+    return late_first_deliveries(spark, root, "feedback", "feedback_date", threshold_days)
+
+
 def unchanged_payment_records(spark: SparkSession, root: str) -> DataFrame:
     """Payment records each applied fetch dropped because their hash was already stored."""
     configure(spark)
