@@ -50,9 +50,11 @@ def entity_key(spec: LoadSpec, row: Column) -> Column:
 class LoadTrace:
     """A load's applied records, per-key history and dropped records."""
 
-    def __init__(self, landed: LandedFeeds, spec: LoadSpec):
+    def __init__(self, landed: LandedFeeds, spec: LoadSpec, distinct: bool = True):
+        # Landing copies only matter to per-record outputs and counts; a trace
+        # that reports per key may keep them (``distinct=False``).
         self.spec = spec
-        self.feed = PreparedFeed(landed, spec, distinct=True)
+        self.feed = PreparedFeed(landed, spec, distinct=distinct)
         self.records = self.feed.applied()
         if spec.skip_stored_hashes:
             history, self.dropped = hash_filter_history(self.records, spec)
@@ -68,9 +70,9 @@ class LoadTrace:
                                  ["response_id", "pos"], "left_anti")
 
 
-def load_traces(landed: LandedFeeds, specs) -> list[LoadTrace]:
+def load_traces(landed: LandedFeeds, specs, distinct: bool = True) -> list[LoadTrace]:
     """Traces of several loads, prepared as concurrent Spark jobs."""
-    return run_concurrently([lambda s=s: LoadTrace(landed, s) for s in specs])
+    return run_concurrently([lambda s=s: LoadTrace(landed, s, distinct) for s in specs])
 
 
 def _delivered(trace: LoadTrace) -> DataFrame:
@@ -89,7 +91,7 @@ def changed_keys_per_load(spark: SparkSession, root: str) -> DataFrame:
     """Change feed: every key an applied fetch wrote, as inserted, updated or unchanged."""
     configure(spark)
     landed = LandedFeeds(spark, root)
-    traces = load_traces(landed, ALL_SPECS)
+    traces = load_traces(landed, ALL_SPECS, distinct=False)
     return finish(_union([_delivered(t) for t in traces]), [t.feed for t in traces])
 
 
