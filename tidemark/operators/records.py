@@ -198,22 +198,3 @@ def fetch_outcomes(landed: LandedFeeds, specs: tuple[LoadSpec, ...],
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def applied_records(landed: LandedFeeds, spec: LoadSpec, outcomes: DataFrame | None = None,
-                    distinct: bool = False, max_load_no: int | None = None) -> DataFrame:
-    """Typed records of the fetches the load applies, with the fetch's ``stamp``."""
-    if outcomes is None:
-        feed = PreparedFeed(landed, spec, distinct=distinct, max_load_no=max_load_no)
-        return feed.applied()
-    applied = (outcomes.filter(F.col("applied") & (F.col("endpoint") == spec.endpoint))
-               .select(*FETCH_COLS, "stamp"))
-    if max_load_no is not None:
-        applied = applied.filter(F.col("load_no") <= max_load_no)
-    records = landed.records(spec.endpoint, distinct=distinct)
-    if max_load_no is not None:
-        records = records.filter(F.col("load_no") <= max_load_no)
-    out = prepare(records, spec).join(applied, FETCH_COLS)
-    if spec.stamped:
-        out = out.withColumn("dv_load_timestamp", F.col("stamp"))
-    return out

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.change_filter import hash_filter_history
-from tidemark.operators.history import fetch_history, fold_latest, table_from_history
+from tidemark.operators.history import fold_latest, table_from_history
 from tidemark.operators.records import PreparedFeed, fetch_outcomes, run_concurrently
 from tidemark.plans.specs import ALL_SPECS, SPECS, LoadSpec
 from tidemark.sinks.publish import VersionedTable
@@ -48,13 +48,6 @@ def build_table(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None =
     return _typed(fold_latest(records, spec), spec)
 
 
-def build_history(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None = None,
-                  max_load_no: int | None = None) -> DataFrame:
-    """Per key and applied fetch, the key's row before and after the fetch."""
-    feed = feed or PreparedFeed(landed, spec, distinct=True, max_load_no=max_load_no)
-    return fetch_history(feed.applied(), spec)
-
-
 def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec) -> DataFrame:
     """The table after upserting applied ``records`` (in arrival order) into ``stored``."""
     if spec.skip_stored_hashes:
@@ -124,10 +117,6 @@ def run_all_loads(landed: LandedFeeds, target_root: str,
     return {spec.table: err for spec, err in zip(specs, results)}
 
 
-def spec_for(endpoint: str) -> LoadSpec:
-    return SPECS[endpoint]
-
-
 def _publish_load(spark, root: str, endpoint: str, target: str | None = None) -> DataFrame:
     from tidemark.session import configure, fresh_path
     configure(spark)
