@@ -194,18 +194,21 @@ def _replay_exact(records: DataFrame, spec: LoadSpec, stored: DataFrame | None):
 
 
 def hash_filter_history(records: DataFrame, spec: LoadSpec,
-                        stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                        stored: DataFrame | None = None,
+                        any_shared: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """History and dropped records of a load that skips stored hashes.
 
     Returns ``(history, dropped)``: ``history`` has one row per key and fetch
     with ``before``/``after`` rows, ``records`` and ``written`` counts;
     ``dropped`` holds every dropped record with the ``stored`` row whose hash
     it matched.  ``stored`` is the table before the first of ``records``'
-    fetches (empty when omitted).
+    fetches (empty when omitted).  ``any_shared=False`` states that no hash is
+    shared between keys (checked beforehand, possibly over more records),
+    which skips that check here.
     """
     keys = list(spec.key)
     entangled = shared_hash_keys(records, spec, stored)
-    if entangled.isEmpty():
+    if any_shared is False or entangled.isEmpty():
         history = _scan_history(records, spec, stored)
         return history, _scan_dropped(records, history, spec)
     isolated = records.join(entangled, keys, "left_anti")

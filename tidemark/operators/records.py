@@ -134,6 +134,24 @@ class PreparedFeed:
         rows = self.outcome_rows()
         return self.landed.spark.createDataFrame(rows, self._schema)
 
+    def hashes_shared(self) -> bool:
+        """Whether two keys share a hash among the well-formed records of any fetch.
+
+        A superset of the applied records, so ``False`` holds for them too.
+        """
+        from tidemark.operators.change_filter import shared_hash_keys
+        ok = self.records.filter(F.col("is_object") & F.col("key_ok") & F.col("value_ok"))
+        return not shared_hash_keys(ok, self.spec).isEmpty()
+
+    def check(self) -> bool | None:
+        """Collect the fetch verdicts and, for hash-filtered loads, the shared-hash check
+        as concurrent jobs.  Returns the shared-hash answer (``None`` if not needed)."""
+        if not self.spec.skip_stored_hashes:
+            self.outcome_rows()
+            return None
+        _, shared = run_concurrently([self.outcome_rows, self.hashes_shared])
+        return shared
+
     def applied_fetches(self) -> list[tuple[int, int]]:
         return [(r["load_no"], r["attempt"]) for r in self.outcome_rows() if r["applied"]]
 

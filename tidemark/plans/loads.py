@@ -41,17 +41,20 @@ def build_table(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None =
     stays persisted until the caller closes it.
     """
     feed = feed or PreparedFeed(landed, spec, max_load_no=max_load_no)
+    shared = feed.check()
     records = feed.applied()
     if spec.skip_stored_hashes:
-        history, _ = hash_filter_history(records, spec)
+        history, _ = hash_filter_history(records, spec, any_shared=shared)
         return _typed(table_from_history(history, spec), spec)
     return _typed(fold_latest(records, spec), spec)
 
 
-def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec) -> DataFrame:
+def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec,
+                  any_shared: bool | None = None) -> DataFrame:
     """The table after upserting applied ``records`` (in arrival order) into ``stored``."""
     if spec.skip_stored_hashes:
-        history, _ = hash_filter_history(records, spec, stored)
+        history, _ = hash_filter_history(records, spec, stored,
+                                         any_shared if stored is None else None)
         new_rows = table_from_history(history, spec)
         if stored is not None:
             untouched = stored.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
@@ -85,6 +88,7 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
     watermark = current.watermark if current else None
     feed = PreparedFeed(landed, spec, max_load_no=max_load_no)
     try:
+        shared = feed.check()
         pending = [f for f in feed.applied_fetches() if _after(*f, watermark)]
         if not pending:
             return stored if stored is not None else empty_table(spark, spec)
@@ -93,7 +97,7 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
             records = records.filter(
                 (F.col("load_no") > watermark[0])
                 | ((F.col("load_no") == watermark[0]) & (F.col("attempt") > watermark[1])))
-        new_rows = apply_records(stored, records, spec)
+        new_rows = apply_records(stored, records, spec, shared)
         version = table.publish(_typed(new_rows, spec), max(pending))
     finally:
         feed.close()
