@@ -285,6 +285,11 @@ class Landed:
 
 
 def utc_naive(ts):
+    """A landed instant as naive UTC; naive values (INT96 columns) already are UTC."""
+    if hasattr(ts, "to_pydatetime"):
+        ts = ts.to_pydatetime()
+    if ts.tzinfo is None:
+        return ts
     return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
