@@ -14,7 +14,9 @@ from tidemark.streaming import topic_jobs
 TABLES = ["api_responses", "order_feed", "order_item_feed", "payment_feed", "product_feed",
           "seller_feed", "user_feed", "feedback_feed", "topic_messages"]
 JOBS = {"duplicate_landed_pages": fetch_reports.duplicate_landed_pages,
-        "topic_offset_gaps": topic_jobs.topic_offset_gaps}
+        "topic_offset_gaps": topic_jobs.topic_offset_gaps,
+        "decode_topic_messages": topic_jobs.decode_topic_messages,
+        "topic_head": topic_jobs.topic_head}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

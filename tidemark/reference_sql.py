@@ -7,6 +7,8 @@ from importlib import resources
 _FILES = {
     "duplicate_landed_pages": ("tidemark.plans", "duplicate_landed_pages.sql"),
     "topic_offset_gaps": ("tidemark.streaming", "topic_offset_gaps.sql"),
+    "decode_topic_messages": ("tidemark.streaming", "decode_topic_messages.sql"),
+    "topic_head": ("tidemark.streaming", "topic_head.sql"),
 }
 
 
