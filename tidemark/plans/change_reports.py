@@ -55,9 +55,10 @@ class LoadTrace:
         # that reports per key may keep them (``distinct=False``).
         self.spec = spec
         self.feed = PreparedFeed(landed, spec, distinct=distinct)
+        shared = self.feed.check()
         self.records = self.feed.applied()
         if spec.skip_stored_hashes:
-            history, self.dropped = hash_filter_history(self.records, spec)
+            history, self.dropped = hash_filter_history(self.records, spec, any_shared=shared)
             self.history = with_counts(history, self.records, spec)
         else:
             self.history, self.dropped = fetch_history(self.records, spec), None
