@@ -51,11 +51,14 @@ def quarantine_bad_records(spark: SparkSession, root: str,
     landed = LandedFeeds(spark, root)
     parts = []
     for spec in ALL_SPECS:
-        recs = prepare(landed.records(spec.endpoint, distinct=True), spec, typed=False)
+        # Landing copies are identical, so only the (few) bad records need
+        # de-duplication, after the filter.
+        recs = prepare(landed.records(spec.endpoint, distinct=False), spec, typed=False)
         parts.append(recs.withColumn("reason", record_verdict())
                      .filter(F.col("reason").isNotNull())
                      .select("endpoint", "load_no", "attempt", "response_id", "pos", "reason",
-                             "payload"))
+                             "payload")
+                     .dropDuplicates(["response_id", "pos"]))
     target = target or fresh_path(spark, "quarantine")
     union_all(parts).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -83,10 +83,11 @@ def check_key_not_null(spark: SparkSession, root: str) -> DataFrame:
     landed = LandedFeeds(spark, root)
     parts = []
     for spec in ALL_SPECS:
-        recs = prepare(landed.records(spec.endpoint, distinct=True), spec, typed=False)
+        recs = prepare(landed.records(spec.endpoint, distinct=False), spec, typed=False)
         parts.append(recs.filter(F.col("is_object") & ~F.col("key_ok")).select(
             "endpoint", "load_no", "attempt", "response_id", "pos",
-            F.lit(",".join(spec.key_members)).alias("key_members")))
+            F.lit(",".join(spec.key_members)).alias("key_members"))
+            .dropDuplicates(["response_id", "pos"]))
     return _union(parts)
 
 
