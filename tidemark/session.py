@@ -54,22 +54,21 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output, from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a shared file system path and is used as
-    is.  Only when it is unset (local runs and tests) a fresh local folder is
-    created and registered.
+    Every job that writes or checkpoints calls this first.  On a cluster the
+    setting names a shared file system path and is used as is.  Only where it is
+    unset (a stock local session) a fresh local folder is registered with the
+    Spark context, which keeps it for later calls.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     return configured.rstrip("/")
 
 
