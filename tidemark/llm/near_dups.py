@@ -8,20 +8,22 @@ subset of a group that leaves out ``SPARE`` partitions gives a signature, the su
 the shingles inside.  There are more signatures than ``k`` differences can spoil, so
 linked sets share at least one.
 
-Sets that share a signature are compared with the smallest of them; only when that
-leaves sets of one signature in separate components are further ones compared.
+Sets that share a signature are compared with the one that has most company in its
+signatures, as an original has among its edited copies.  Where that leaves sets of one
+signature in separate components, all of them are compared by small sketches first, so
+that a large family of texts just below the threshold makes no pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import chain, combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import materialize, measure_texts, row_key, table
@@ -35,6 +37,9 @@ BAND = 1.5
 #: Signatures gathered in a task before they are sorted and sent on.
 FLUSH = 2_000_000
 
+#: Bits of a sketch, and sets of one signature that are compared in one go.
+SKETCH, BLOCK = 1024, 2000
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -158,11 +163,11 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shared_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Signatures of two or more different sets: ``signature``, ``set_id`` and ``rank``.
+    """Signatures of two or more different sets: ``signature``, ``set_id`` and ``company``.
 
     Tasks sort their own signatures, drop repeated ones (from copies) and send them
-    packed, so the shuffle carries 16 bytes for each.  ``rank`` numbers the sets of a
-    signature from 0.
+    packed, so the shuffle carries 16 bytes for each.  ``company`` is the number of sets
+    with the signature.
     """
     parts = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pair = np.dtype([("signature", np.uint64), ("set_id", np.int64)])
@@ -199,19 +204,18 @@ def shared_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = unique([np.frombuffer(x.as_py(), dtype=pair) for b in batches for x in b.column("pairs")])
-        _, starts, sizes = np.unique(rows["signature"], return_index=True, return_counts=True)
-        many = np.repeat(sizes > 1, sizes)
-        rank = np.arange(len(rows)) - np.repeat(starts, sizes)
-        rows, rank = rows[many], rank[many]
+        _, sizes = np.unique(rows["signature"], return_counts=True)
+        company = np.repeat(sizes, sizes)
+        rows, company = rows[company > 1], company[company > 1]
         for at in range(0, len(rows), 100_000):
             part = rows[at:at + 100_000]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part["signature"].astype(np.int64)), pa.array(part["set_id"].astype(np.int64)),
-                 pa.array(rank[at:at + 100_000])],
-                names=["signature", "set_id", "rank"])
+                 pa.array(company[at:at + 100_000])],
+                names=["signature", "set_id", "company"])
 
     return (texts.select("text").mapInArrow(sign, "part int, pairs binary")
-            .repartition("part").mapInArrow(match, "signature bigint, set_id bigint, rank bigint"))
+            .repartition("part").mapInArrow(match, "signature bigint, set_id bigint, company bigint"))
 
 
 def likely_partners(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -228,6 +232,76 @@ def likely_partners(shared: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.select("*", band).join(enough, ["set_id", "band"], "left_semi").drop("band")
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of ``SKETCH`` classes of shingles: whether their number is odd.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    return np.packbits(np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH,
+                                   minlength=SKETCH) & 1).tobytes()
+
+
+def similar_sketches(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) with a common signature that their sketches don't rule out.
+
+    ``rows`` has ``signature``, ``rank`` within it, ``set_id``, ``root``, ``n`` and
+    ``sketch``.  Pairs within a root are left out.  A signature with many sets is dealt
+    out as pairs of blocks, so no task holds more than two blocks at a time.
+    """
+    def compare(one: dict, two: dict, same: bool) -> list[np.ndarray]:
+        found = []
+        for k in range(len(one["n"])):
+            rest = slice(k + 1 if same else 0, None)
+            apart = np.bitwise_count(two["sketch"][rest] ^ one["sketch"][k]).sum(axis=1)
+            allowed = (100 - percent) * (two["n"][rest] + one["n"][k]) // (100 + percent)
+            near = np.flatnonzero((apart <= allowed) & (two["root"][rest] != one["root"][k]))
+            if len(near):
+                other = two["set_id"][rest][near]
+                found.append(np.stack([np.minimum(other, one["set_id"][k]),
+                                       np.maximum(other, one["set_id"][k])], axis=1))
+        return found
+
+    def columns(rows: pa.Table) -> dict:
+        out = {c: rows.column(c).to_numpy() for c in ("signature", "x", "y", "block", "set_id", "root", "n")}
+        sketches = b"".join(rows.column("sketch").to_pylist())
+        return out | {"sketch": np.frombuffer(sketches, dtype=np.uint64).reshape(-1, SKETCH // 64)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict | None = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                new = columns(pa.Table.from_batches([batch]))
+                held = new if held is None else {c: np.concatenate([held[c], new[c]]) for c in new}
+            if held is None or not len(held["n"]):
+                continue
+            change = np.any([held[c][1:] != held[c][:-1] for c in ("signature", "x", "y")], axis=0)
+            starts = np.concatenate([[0], np.flatnonzero(change) + 1, [len(held["n"])]])
+            # The last group may go on in the next batch.
+            ready = len(starts) - (2 if batch is not None else 1)
+            found = []
+            for lo, hi in zip(starts[:ready], starts[1:ready + 1]):
+                group = {c: v[lo:hi] for c, v in held.items()}
+                if group["x"][0] == group["y"][0]:
+                    found += compare(group, group, True)
+                else:
+                    left = group["block"] == group["x"][0]
+                    found += compare({c: v[left] for c, v in group.items()},
+                                     {c: v[~left] for c, v in group.items()}, False)
+            held = {c: v[starts[ready]:] for c, v in held.items()}
+            if found:
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, k].copy()) for k in (0, 1)], names=["a", "b"])
+
+    block = F.floor(F.col("rank") / BLOCK).cast("int")
+    last = rows.groupBy("signature").agg(F.max(block).alias("last"))
+    meets = F.explode(F.sequence(F.lit(0), "last")).alias("other")
+    dealt = rows.join(last, "signature").select("*", block.alias("block"), meets).select(
+        "signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+        "block", "set_id", "root", "n", "sketch")
+    keys = ["signature", "x", "y"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint").distinct()
+
+
 def linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of set ids whose sets reach the threshold."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,41 +321,45 @@ def linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 def set_components(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of every shingle set that is linked with another one.
 
-    Round by round, the sets of each signature are compared with its first ones (one,
-    then two, four, ...), leaving out those already in the same component.  It ends
-    when no signature holds two sets of different components that were not compared.
+    First all sets of a signature are compared with one of them.  Signatures whose sets
+    are then in one component, or were only two, are done; the sets of the others are
+    compared with each other by their sketches, and exactly where those are similar.
     """
-    live = materialize(likely_partners(
-        materialize(shared_signatures(texts, words, percent), "signatures"), sets), "partners")
+    partners = likely_partners(
+        materialize(shared_signatures(texts, words, percent), "signatures"), sets)
+    weight = partners.groupBy("set_id").agg(F.sum("company").alias("weight"))
+    order = Window.partitionBy("signature").orderBy(F.desc("weight"), "set_id")
+    live = materialize(partners.join(weight, "set_id").select(
+        "signature", "set_id", (F.row_number().over(order) - 1).alias("rank")), "partners")
     # One document stands for each set that still has partners.
     wanted = live.select("set_id").distinct()
     rows = (sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("row").alias("row")))
 
     def start():
         shingles = Shingles(words)
-        return lambda batch: {"shingles": [shingles(text).tobytes() for text in batch]}
+
+        def measure(batch: list) -> dict:
+            sets = [shingles(text) for text in batch]
+            return {"n": [len(s) for s in sets], "sketch": [sketch(s) for s in sets],
+                    "shingles": [s.tobytes() for s in sets]}
+
+        return measure
 
     contents = materialize(measure_texts(
         texts.join(rows, "row").select("set_id", "text").dropDuplicates(["set_id"]),
-        "text", start, "shingles binary"), "shingles")
-    links, roots = None, None
-    done, width = 0, 1
-    while True:
-        known = live if roots is None else live.join(
-            roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        root = F.col("set_id") if roots is None else F.coalesce("root", "set_id")
-        known = known.select("signature", "rank", "set_id", root.alias("root"))
-        first = known.where(F.col("rank").between(done, done + width - 1)).select(
-            "signature", F.col("rank").alias("at"), F.col("set_id").alias("a"), F.col("root").alias("other"))
-        pairs = materialize(known.join(first, "signature").where("rank > at and root <> other")
-                            .select("a", F.col("set_id").alias("b")).distinct(), "pairs")
-        if not pairs.isEmpty():
-            found = linked(pairs, contents, percent)
-            links = materialize(found if links is None else links.unionByName(found), "linked")
-            roots = materialize(connected_components(links), "roots")
-        done, width = done + width, 2 * width
-        if live.where(F.col("rank") > done).isEmpty():
-            return roots if roots is not None else live.selectExpr("set_id as node", "set_id as root").limit(0)
+        "text", start, "n bigint, sketch binary, shingles binary"), "shingles")
+    hubs = live.where("rank = 0").select("signature", F.col("set_id").alias("a"))
+    stars = live.where("rank > 0").join(hubs, "signature").select("a", F.col("set_id").alias("b")).distinct()
+    links = materialize(linked(stars, contents, percent), "linked")
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    live = live.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    unsettled = live.groupBy("signature").agg(
+        F.max("rank").alias("last"), F.min("root").alias("one"), F.max("root").alias("other")).where(
+        "last > 1 and one <> other").select("signature")
+    rest = live.join(unsettled, "signature", "left_semi").join(
+        contents.select("set_id", "n", "sketch"), "set_id")
+    more = linked(similar_sketches(rest, percent), contents, percent)
+    return connected_components(materialize(links.unionByName(more), "linked"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
