@@ -15,14 +15,17 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from tidemark.llm.common import table
 
@@ -30,36 +33,62 @@ from tidemark.llm.common import table
 SPACES = "\t-\r \x85\xa0  -     　"
 #: A word with the white space before it; no token of a byte-level vocabulary spans two of them.
 WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Words whose tokens a task remembers.
-REMEMBERED = 400_000
+#: How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words whose tokens a Python worker remembers.
+REMEMBERED = 800_000
 END = b"\0\0\0\0"
 OPEN = 32
 
 
+def byte_merges(tokenizer) -> tiktoken.Encoding:
+    """The merges of a byte-level vocabulary, for encoding single words with little overhead.
+
+    Such vocabularies write each byte as a printable character: itself, or one counted
+    up from 256.  Their tokens are numbered in the order in which they are merged.
+    """
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    spelled = {chr(b): b for b in plain}
+    spelled |= {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    ranks = {bytes(spelled[c] for c in token): number
+             for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+             if all(c in spelled for c in token)}
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {token: number for token, number in ranks.items() if token.decode("latin-1") not in special}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merges = byte_merges(self.tokenizer)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Words are encoded once and remembered; texts that spell out a special token as a whole."""
-        words = [[] if not text or any(s in text for s in self.special) else WORD.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for own in words for w in own if w not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, own)) if own or not text else self._encode([text])[0]
-                for text, own in zip(texts, words)]
+        known, out = self.known, []
+        for text in texts:
+            if text and any(s in text for s in self.special):
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                out.append(np.array(ids, dtype="<u4").tobytes())
+                continue
+            words = WORD.findall(text or "")
+            for word in set(words).difference(known):
+                known[word] = np.array(self.merges.encode_ordinary(word), dtype="<u4").tobytes()
+            out.append(b"".join(map(known.__getitem__, words)))
+        return out
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(path)
 
 
 @dataclass
@@ -166,7 +195,7 @@ def pack(examples: DataFrame, tokenizer: str, length: int = 1024, segments: int
     limits = (length, segments, loss or length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = Encoder(tokenizer), Packer(limits)
+        encode, packer = encoder(tokenizer), Packer(limits)
         number = TaskContext.get().partitionId() << 40
         names: dict[int, list] = {}  # of examples with open pieces: doc_id, tokens, tokens not yet written
         seen, rows = 0, []

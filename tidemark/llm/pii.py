@@ -23,11 +23,14 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Sra", "Señora", "Го
 NEUTRAL = ("Dr", "Prof")
 TITLES = "|".join((*MALE, *FEMALE, *NEUTRAL))
 
+#: What stands before a secret.
+LABEL = r"(?:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?"
+
 #: What is looked for, in order of precedence.  Quantifiers before an @ are possessive,
 #: so that very long words are read once.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?<=\b(?:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?)[^\s\"'<>]{8,}",
+    "secret": rf"{LABEL}[^\s\"'<>]{{8,}}",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -38,7 +41,9 @@ PATTERNS = {
              r"|(?<![\d.-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
 }
-ANY = "|".join(PATTERNS.values())
+ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
+#: Texts without a match of this hold no entity; it is much faster to test.
+HINT = rf"[0-9@=:]|(?<!\p{{L}})(?:{TITLES})\.? "
 
 #: First names for surrogates, by script and gender.
 FIRST_NAMES = {
@@ -56,11 +61,10 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 
 
 def kind_of(entity: Column) -> Column:
-    """The name of the first pattern that fits the whole entity; secrets fit by being left over."""
-    found = F.lit("secret")
+    """The name of the first pattern that fits the whole entity."""
+    found = F.lit("other")
     for kind, pattern in reversed(PATTERNS.items()):
-        if kind != "secret":
-            found = F.when(entity.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(found)
+        found = F.when(entity.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(found)
     return found
 
 
@@ -81,7 +85,8 @@ def _word(words: str, number: Column) -> Column:
 
 def _scrambled(text: Column, digest: Column, keep: Column | int = 0) -> Column:
     """Another text of the same form: all but the first ``keep`` characters are replaced in kind."""
-    hexadecimal = text.rlike("^[0-9a-f]+$")
+    changed = text.substr(F.lit(1) + keep, F.length(text))
+    hexadecimal = changed.rlike("^[0-9a-f]+$")
 
     def replaced(at: Column) -> Column:
         char, number = text.substr(at, F.lit(1)), _byte(digest, at)
@@ -148,7 +153,8 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(entity)), 512)
     kind = kind_of(entity)
     country = F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0))
-    keep = F.when(kind == "phone", country).when(kind == "iban", 2).when(kind == "access_key", 4).otherwise(0)
+    label = F.length(F.regexp_extract(entity, f"^{LABEL}", 0))
+    keep = F.when(kind == "secret", label).when(kind == "phone", country).when(kind == "iban", 2).when(kind == "access_key", 4).otherwise(0)
     return (F.when(kind == "email", _email(entity, digest)).when(kind == "ip", _ip(digest))
             .when(kind == "card", _card(entity, digest)).when(kind == "name", _name(entity, digest))
             .otherwise(_scrambled(entity, digest, keep)))
@@ -181,7 +187,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Null texts stay null.  Texts are read twice and never shuffled: only entities that
     needed a further attempt are joined back, and these are rare.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(
+        F.array().cast("array<string>"))
     hits = materialize(documents.select(row_key().alias("row"), F.explode(F.array_distinct(found)).alias("entity")),
                        "entities")
     retried = settle_collisions(hits, key).where("attempt > 0")
