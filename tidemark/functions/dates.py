@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # The lenient rule tries three layouts in turn:
 #   year-month-day hour:minute:second, month/day/year hour:minute, month/day/year.
 # One or more spaces separate date and time; years have four digits.
-LENIENT_YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) +([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-LENIENT_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) +([0-9]{1,2}):([0-9]{1,2})$"
-LENIENT_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+LENIENT_YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) +([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+LENIENT_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) +([0-9]{1,2}):([0-9]{1,2})\z"
+LENIENT_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # The strict rule accepts only month/day/year hour:minute.
 STRICT_MDY_HM = LENIENT_MDY_HM
@@ -27,24 +27,28 @@ STRICT_MDY_HM = LENIENT_MDY_HM
 # month/day/year with an optional hour:minute[:second].
 DB_ISO = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
           r"(?:(?:T| +)([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?"
-          r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
-DB_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: +([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?$"
+          r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z")
+DB_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: +([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?\z"
 
 
 def _from_parts(canonical: Column) -> Column:
     """Build a wall-clock time from ``"year,month,day,hour,minute,second"`` text.
 
     Seconds of 60 would roll into the next minute; they are invalid here, as
-    are impossible dates and times (``try_make_timestamp_ntz`` gives NULL).
+    are impossible dates and times (``try_make_timestamp_ntz`` gives NULL).  A
+    fraction is rounded to microseconds and may carry into the next second.
     Every reference to ``canonical`` is unconditional, so Spark evaluates it
     once per row.
     """
     parts = F.split(canonical, ",")
-    second = parts.getItem(5).cast("decimal(16,6)")
+    second = parts.getItem(5).cast("decimal(38,18)")
+    whole = F.floor(second)
+    fraction = F.round(second - whole, 6).cast("decimal(18,6)")
     return F.try_make_timestamp_ntz(
         parts.getItem(0).cast("int"), parts.getItem(1).cast("int"),
         parts.getItem(2).cast("int"), parts.getItem(3).cast("int"),
-        parts.getItem(4).cast("int"), F.when(second < 60, second))
+        parts.getItem(4).cast("int"), F.when(whole < 60, whole.cast("decimal(16,6)"))
+    ) + F.make_dt_interval(secs=fraction)
 
 
 def _rewrite(text: Column, pattern: str, template: str) -> Column:

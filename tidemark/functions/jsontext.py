@@ -37,11 +37,12 @@ def payload_fields(payload: Column) -> Column:
     the object.  Float members keep Spark's text here; read them through
     :func:`member` to get Python's form.
     """
-    parsed = F.from_json(payload, "map<string,string>", JSON_OPTIONS)
-    # A JSON object must be the whole payload; Spark's reader stops after the
-    # first value, so text after the closing brace is rejected here.
+    # Spark's reader stops after the first value.  Read as the one element of an
+    # array, a payload with anything after its object is either invalid or two elements.
+    listed = F.concat(F.lit("["), payload, F.lit("]"))
+    parsed = F.from_json(listed, "array<map<string,string>>", JSON_OPTIONS)
     body = F.trim(payload, F.lit(_JSON_SPACE))
-    return F.when(body.startswith("{") & body.endswith("}"), parsed)
+    return F.when(body.startswith("{") & body.endswith("}") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
 
 
 def is_json_object(fields: Column) -> Column:
@@ -83,11 +84,12 @@ def python_float_text(value: Column) -> Column:
             .otherwise(text))
 
 
-def value_text(raw: Column, payload: Column | None = None) -> Column:
-    """Python's text for a raw map value (see :func:`member`)."""
+def value_text(raw: Column, payload: Column | None = None, name: Column | None = None) -> Column:
+    """Python's text for the raw map value of the member ``name`` (see :func:`member`)."""
     looks_java = raw.contains("E") & raw.rlike(_JAVA_SCI)
     if payload is not None:
-        looks_java = looks_java & ~payload.contains(F.concat(F.lit('"'), raw, F.lit('"')))
+        quoted = F.concat(F.lit('"\\Q'), name, F.lit('\\E"\\s*:\\s*"'))
+        looks_java = looks_java & ~F.regexp_like(payload, quoted)
     return F.when(looks_java, java_sci_to_python(raw)).otherwise(raw)
 
 
@@ -96,7 +98,6 @@ def member(fields: Column, name: str, payload: Column | None = None) -> Column:
 
     Doubles that Spark printed in exponent form are rewritten to Python's form.
     A *string* member that happens to look like Java's exponent form stays as
-    sent: when ``payload`` is given, a value that appears quoted in it is
-    taken to be a string.
+    sent: when ``payload`` is given, it tells whether the member's value is quoted.
     """
-    return value_text(fields.getItem(name), payload)
+    return value_text(fields.getItem(name), payload, F.lit(name))

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.history import FETCH_ORDER, page_order, row_struct
 from tidemark.plans.specs import LoadSpec
+from tidemark.session import checkpoint_root
 
 
 def shared_hash_keys(records: DataFrame, spec: LoadSpec,
@@ -154,6 +155,7 @@ def _scan_dropped(records: DataFrame, history: DataFrame, spec: LoadSpec) -> Dat
 
 def _replay_exact(records: DataFrame, spec: LoadSpec, stored: DataFrame | None):
     """Fetch-by-fetch replay for the (small) subset of keys that share hashes."""
+    checkpoint_root(records.sparkSession)
     keys = list(spec.key)
     row_cols = spec.table_columns
     fetches = [(r["load_no"], r["attempt"]) for r in
@@ -167,9 +169,13 @@ def _replay_exact(records: DataFrame, spec: LoadSpec, stored: DataFrame | None):
         batch = records.filter((F.col("load_no") == load_no) & (F.col("attempt") == attempt))
         stored_rows = state.select(row_struct(spec).alias("stored"),
                                    F.col("md5_hash").alias("_sh"))
-        stored_rows = stored_rows.dropDuplicates(["_sh"])
+        own = state.select(*keys, F.col("md5_hash"), row_struct(spec).alias("_own"))
+        stored_rows = stored_rows.groupBy("_sh").agg(F.min("stored").alias("stored"))
+        # A record is compared with its own key's row where that has the hash.
         dropped = (batch.join(stored_rows, batch["md5_hash"] == stored_rows["_sh"])
-                   .drop("_sh"))
+                   .drop("_sh").join(own, [*keys, "md5_hash"], "left")
+                   .withColumn("stored", F.coalesce("_own", "stored"))
+                   .select(*batch.columns, "stored"))
         written = batch.join(stored_rows, batch["md5_hash"] == stored_rows["_sh"], "left_anti")
         last = written.groupBy(*keys).agg(F.max_by(row_struct(spec), page_order()).alias("row"),
                                           F.count(F.lit(1)).alias("written"))
@@ -215,7 +221,7 @@ def hash_filter_history(records: DataFrame, spec: LoadSpec,
     tangled = records.join(entangled, keys, "left_semi")
     iso_stored = stored.join(entangled, keys, "left_anti") if stored is not None else None
     tan_stored = stored.join(entangled, keys, "left_semi") if stored is not None else None
-    history = _scan_history(isolated, spec, iso_stored)
+    history = with_counts(_scan_history(isolated, spec, iso_stored), isolated, spec)
     dropped = _scan_dropped(isolated, history, spec)
     t_hist, t_dropped = _replay_exact(tangled, spec, tan_stored)
     if t_hist is not None:

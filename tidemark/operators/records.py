@@ -68,7 +68,7 @@ def record_verdict() -> F.Column:
 
 
 def _verdicts(landed: LandedFeeds, checked: DataFrame, specs: tuple[LoadSpec, ...],
-              max_load_no: int | None = None) -> DataFrame:
+              max_load_no: int | None = None, after: tuple[int, int] | None = None) -> DataFrame:
     """Fetch verdicts from per-record checks (``is_object``, ``key_ok``, ``value_ok``).
 
     Two aggregation levels: per record (collapsing landing copies), then per
@@ -84,6 +84,8 @@ def _verdicts(landed: LandedFeeds, checked: DataFrame, specs: tuple[LoadSpec, ..
     fetches = landed.fetches(specs)
     if max_load_no is not None:
         fetches = fetches.filter(F.col("load_no") <= max_load_no)
+    if after is not None:
+        fetches = fetches.filter(later_than(after))
     out = fetches.join(per_fetch, FETCH_COLS, "left").select(
         *FETCH_COLS, "pages", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         "status_ok", F.coalesce("json_ok", F.lit(True)).alias("json_ok"),
@@ -93,6 +95,12 @@ def _verdicts(landed: LandedFeeds, checked: DataFrame, specs: tuple[LoadSpec, ..
                           & F.col("keys_ok") & F.col("values_ok"))
 
 
+def later_than(fetch: tuple[int, int]) -> F.Column:
+    """Whether a row belongs to a fetch after ``(load_no, attempt)``."""
+    load_no, attempt = fetch
+    return (F.col("load_no") > load_no) | ((F.col("load_no") == load_no) & (F.col("attempt") > attempt))
+
+
 class PreparedFeed:
     """One endpoint's landed records, parsed and typed once for a job.
 
@@ -104,18 +112,17 @@ class PreparedFeed:
     """
 
     def __init__(self, landed: LandedFeeds, spec: LoadSpec, distinct: bool = False,
-                 max_load_no: int | None = None):
+                 max_load_no: int | None = None, after: tuple[int, int] | None = None):
         self.landed, self.spec = landed, spec
-        self.max_load_no = max_load_no
+        self.max_load_no, self.after = max_load_no, after
         recs = landed.records(spec.endpoint, distinct=distinct)
+        if after is not None:
+            # Pages arrive with rising ids, so the new ones are a range that the scan can skip to.
+            first, last = landed.pages(spec.endpoint).filter(later_than(after)).agg(
+                F.min("response_id"), F.max("response_id")).first()
+            recs = recs.filter(later_than(after) & F.col("response_id").between(first, last))
         if max_load_no is not None:
             recs = recs.filter(F.col("load_no") <= max_load_no)
-        cores = landed.spark.sparkContext.defaultParallelism
-        if not distinct and recs.rdd.getNumPartitions() < cores:
-            # Typing is the costly step of a load; a landing that arrives as
-            # fewer splits than cores (a few large row groups) is spread first.
-            # Large landings already split finely and are left as they are.
-            recs = recs.repartition(cores)
         self.distinct = distinct
         # The payload text and its map are not needed once typed; keeping them out
         # of the cache keeps it close to the size of the typed columns.
@@ -125,7 +132,7 @@ class PreparedFeed:
 
     def outcome_rows(self) -> list:
         if self._outcomes is None:
-            out = _verdicts(self.landed, self.records, (self.spec,), self.max_load_no)
+            out = _verdicts(self.landed, self.records, (self.spec,), self.max_load_no, self.after)
             self._schema = out.schema
             self._outcomes = out.orderBy(*FETCH_COLS).collect()
         return self._outcomes

@@ -382,21 +382,22 @@ def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     feeds = prepared_feeds(landed, (SPECS["order_items"], SPECS["payments"]))
     items = build_table(landed, SPECS["order_items"], feeds["order_items"])
     pays = build_table(landed, SPECS["payments"], feeds["payments"])
-    zero = F.lit(0).cast("decimal(38,18)")
+    # 19 integer digits leave room for a sum of two without giving up a decimal place.
+    total = lambda column: F.coalesce(F.sum(F.col(column).cast("decimal(28,18)")), F.lit(0)).cast("decimal(37,18)")
+    zero = F.lit(0).cast("decimal(37,18)")
     billed = (items.groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("item_rows"),
-                   F.sum(F.coalesce("price", zero) + F.coalesce("freight_value", zero))
-                   .alias("billed")))
+                   (total("price") + total("freight_value")).alias("billed")))
     paid = (pays.groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("payment_rows"),
-                 F.sum(F.coalesce("payment_value", zero)).alias("paid")))
+                 total("payment_value").alias("paid")))
     out = billed.join(paid, "order_id", "full")
-    b = F.coalesce(F.col("billed"), zero).cast("decimal(38,18)")
-    p = F.coalesce(F.col("paid"), zero).cast("decimal(38,18)")
+    b = F.coalesce(F.col("billed"), zero).cast("decimal(37,18)")
+    p = F.coalesce(F.col("paid"), zero).cast("decimal(37,18)")
     return finish(out.select("order_id",
                              F.coalesce("item_rows", F.lit(0)).cast("bigint").alias("item_rows"),
                              F.coalesce("payment_rows", F.lit(0)).cast("bigint")
                              .alias("payment_rows"),
-                             b.alias("billed"), p.alias("paid"),
+                             b.cast("decimal(38,18)").alias("billed"), p.cast("decimal(38,18)").alias("paid"),
                              (p - b).cast("decimal(38,18)").alias("difference")),
                   list(feeds.values()))

@@ -213,7 +213,7 @@ def _member_values(landed: LandedFeeds, spec: LoadSpec) -> DataFrame:
                        "number")
                  .otherwise("other"))
     return exploded.select(F.lit(spec.endpoint).alias("endpoint"), "member",
-                           value_text(F.col("raw"), F.col("payload")).alias("text"),
+                           value_text(F.col("raw"), F.col("payload"), F.col("member")).alias("text"),
                            json_type.alias("json_type"))
 
 
@@ -265,7 +265,7 @@ def case_conflicting_user_names(spark: SparkSession, root: str) -> DataFrame:
     feed = distinct_records(landed.feed("users").select("response_id", "pos", "payload"))
     names = (prepare(feed, SPECS["users"], typed=False)
              .filter(F.col("is_object") & F.col("key_ok"))
-             .select(value_text(F.col("fields").getItem("user_name"), F.col("payload"))
+             .select(value_text(F.col("fields").getItem("user_name"), F.col("payload"), F.lit("user_name"))
                      .alias("user_name")).distinct()
              .withColumn("folded", F.lower("user_name")))
     groups = (names.groupBy("folded").agg(F.count(F.lit(1)).alias("group_size"))

@@ -10,6 +10,8 @@ version.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from tidemark.sinks.publish import VersionedTable
 from tidemark.sources.landed import LandedFeeds
 
 
+log = logging.getLogger(__name__)
+
+
 def empty_table(spark, spec: LoadSpec) -> DataFrame:
     cols = ", ".join(f"`{n}` {t}" for n, t in spec.columns)
     cols += ", md5_hash string" + (", dv_load_timestamp timestamp_ntz" if spec.stamped else "")
@@ -71,32 +76,33 @@ def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec,
     return _typed(fold_latest(records, spec), spec)
 
 
-def _after(load_no: int, attempt: int, watermark: tuple[int, int] | None) -> bool:
-    return watermark is None or (load_no, attempt) > watermark
+def nothing_new(records: DataFrame, stored: DataFrame) -> bool:
+    """Whether every record has a hash that the table already holds, so that none is written."""
+    return records.select("md5_hash").join(stored.select("md5_hash"), "md5_hash", "left_anti").isEmpty()
 
 
 def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
              max_load_no: int | None = None) -> DataFrame:
     """Apply the fetches not yet in ``target`` and publish the new table version.
 
-    Returns the published table (or the current one when nothing new applies).
+    Only records of fetches after the last published one are read.  Returns the
+    published table (or the current one when nothing new applies).
     """
     spark = landed.spark
     table = VersionedTable(spark, target)
     current = table.latest()
     stored = table.read(current) if current else None
     watermark = current.watermark if current else None
-    feed = PreparedFeed(landed, spec, max_load_no=max_load_no)
+    feed = PreparedFeed(landed, spec, max_load_no=max_load_no, after=watermark)
     try:
         shared = feed.check()
-        pending = [f for f in feed.applied_fetches() if _after(*f, watermark)]
+        pending = feed.applied_fetches()
         if not pending:
             return stored if stored is not None else empty_table(spark, spec)
         records = feed.applied()
-        if watermark is not None:
-            records = records.filter(
-                (F.col("load_no") > watermark[0])
-                | ((F.col("load_no") == watermark[0]) & (F.col("attempt") > watermark[1])))
+        if spec.skip_stored_hashes and stored is not None and nothing_new(records, stored):
+            table.advance(current, max(pending))
+            return stored
         new_rows = apply_records(stored, records, spec, shared)
         version = table.publish(_typed(new_rows, spec), max(pending))
     finally:
@@ -178,7 +184,8 @@ def refresh_all_staging(spark, root: str, target_root: str | None = None) -> Dat
     sizes = []
     for spec in ALL_SPECS:
         if errors.get(spec.table):
-            continue
+            log.error("The load of %s failed; its last published version stays: %s",
+                      spec.table, errors[spec.table])
         table = VersionedTable(spark, f"{target_root.rstrip('/')}/{spec.table}").read()
         rows = table if table is not None else empty_table(spark, spec)
         sizes.append(rows.agg(F.count(F.lit(1)).alias("row_count"))

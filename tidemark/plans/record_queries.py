@@ -166,7 +166,7 @@ def explode_feed_records(spark: SparkSession, root: str) -> DataFrame:
         f, p = F.col("fields"), F.col("payload")
         df = recs.withColumn("fields", payload_fields(p))
         df = df.select("endpoint", "load_no", "attempt", "response_id", "pos",
-                       F.transform_values(f, lambda k, v: value_text(v, p)).alias("fields"),
+                       F.transform_values(f, lambda k, v: value_text(v, p, k)).alias("fields"),
                        f.isNotNull().alias("is_object"))
         out = df if out is None else out.unionByName(df)
     return out

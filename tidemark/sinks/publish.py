@@ -14,11 +14,15 @@ is the owner's decision.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})_l(-?\d+)_a(-?\d+)$")
+_VERSION = re.compile(r"^v(\d{6,})_l(-?\d+)_a(-?\d+)$")
+
+
+#: Empty files that name a version and a later fetch which left it unchanged.
+_REACHED = re.compile(r"^reached_v(\d{6,})_l(-?\d+)_a(-?\d+)$")
 
 
 @dataclass(frozen=True)
@@ -64,8 +68,24 @@ class VersionedTable:
         return sorted(found, key=lambda v: v.number)
 
     def latest(self) -> Version | None:
+        """The newest committed version, with the last fetch that it is known to include."""
         versions = self.versions()
-        return versions[-1] if versions else None
+        if not versions:
+            return None
+        newest = versions[-1]
+        fs, jvm = self._fs()
+        reached = [newest.watermark]
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.path)):
+            m = _REACHED.match(status.getPath().getName())
+            if m and int(m.group(1)) == newest.number:
+                reached.append((int(m.group(2)), int(m.group(3))))
+        return replace(newest, load_no=max(reached)[0], attempt=max(reached)[1])
+
+    def advance(self, version: Version, watermark: tuple[int, int]) -> None:
+        """Notes that ``version`` also includes the fetches up to ``watermark``; no data is written."""
+        fs, jvm = self._fs()
+        name = f"reached_v{version.number:06d}_l{watermark[0]}_a{watermark[1]}"
+        fs.createNewFile(jvm.org.apache.hadoop.fs.Path(self.path, name))
 
     def read(self, version: Version | None = None) -> DataFrame | None:
         version = version or self.latest()

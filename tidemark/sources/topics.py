@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,10 @@ class TopicStore:
                     .load().select(*TOPIC_COLUMNS))
         try:
             df = self.spark.read.schema(TOPIC_SCHEMA).parquet(self.folder(topic))
-        except Exception:  # an absent folder is an empty topic
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # An absent folder is an empty topic.
             return self.spark.createDataFrame([], TOPIC_SCHEMA)
         return df.select(*TOPIC_COLUMNS)
 
