@@ -11,7 +11,7 @@ the cluster.  Sub-packages:
   filtering, per-key version history, merging.
 * ``plans``      the seven load specifications, the loads themselves and the
   reports built on them.
-* ``sinks``      atomic publishing of table versions and JDBC upserts.
+* ``sinks``      atomic publishing of table versions.
 * ``streaming``  Structured Streaming jobs over message topics.
 """
 
