@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tidemark.streaming import topic_jobs
@@ -52,7 +54,21 @@ def test_topic_head(spark, folder):
     assert got == want
 
 
-def test_dedupe_topic_values(spark, odd):
+@pytest.fixture(scope="module")
+def arriving(spark, tmp_path_factory):
+    """Runs a job twice over a topic table of which half the messages arrive between the runs."""
+    def run(job, root):
+        folder = tmp_path_factory.mktemp("topic")
+        table = f"{folder}/landed/topic_messages.parquet"
+        msgs = spark.read.parquet(f"{root}/topic_messages.parquet")
+        for late in (False, True):
+            msgs.filter((F.col("offset") % 2 == 1) == late).write.mode("append").parquet(table)
+            out = job(spark, f"{folder}/landed", state=f"{folder}/state")
+        return out.collect()
+    return run
+
+
+def test_dedupe_topic_values(spark, odd, arriving):
     firsts = {}
     for m in messages(odd):
         if m["topic"] != "orders-feed" or m["value"] is None:
@@ -62,12 +78,11 @@ def test_dedupe_topic_values(spark, odd):
         n = firsts.get(v, (None, 0))
         firsts[v] = (min(order, n[0]) if n[0] else order, n[1] + 1)
     want = {(o[1], o[2]): (model.utc_naive(o[0]), c) for v, (o, c) in firsts.items()}
-    got = {(r.partition, r.offset): (r.timestamp, r.copies)
-           for r in topic_jobs.dedupe_topic_values(spark, odd).collect()}
-    assert got == want
+    for rows in (topic_jobs.dedupe_topic_values(spark, odd).collect(), arriving(topic_jobs.dedupe_topic_values, odd)):
+        assert {(r.partition, r.offset): (r.timestamp, r.copies) for r in rows} == want
 
 
-def test_load_orders_from_topic(spark, odd):
+def test_load_orders_from_topic(spark, odd, arriving):
     valid = []
     for m in messages(odd):
         if m["topic"] != "orders-feed":
@@ -83,16 +98,17 @@ def test_load_orders_from_topic(spark, odd):
         if prev is not None:
             row = dict(row, product_id=prev["product_id"], customer_id=prev["customer_id"])
         table[key] = row
-    got = {(r.order_id,): r.asDict()
-           for r in topic_jobs.load_orders_from_topic(spark, odd).collect()}
-    assert got == table
+    for rows in (topic_jobs.load_orders_from_topic(spark, odd).collect(),
+                 arriving(topic_jobs.load_orders_from_topic, odd)):
+        assert {(r.order_id,): r.asDict() for r in rows} == table
 
 
-def test_consume_topic_from_checkpoint(spark, sf001):
-    want = sorted((m["topic"], m["partition"], m["offset"], m["value"]) for m in messages(sf001))
-    got = sorted((r.topic, r.partition, r.offset, None if r.value is None else bytes(r.value))
-                 for r in topic_jobs.consume_topic_from_checkpoint(spark, sf001).collect())
-    assert got == [(t, p, o, None if v is None else bytes(v)) for t, p, o, v in want]
+def test_consume_topic_from_checkpoint(spark, sf001, arriving):
+    def plain(m):
+        return m["topic"], m["partition"], m["offset"], None if m["value"] is None else bytes(m["value"])
+    want = sorted(map(plain, messages(sf001)))
+    assert sorted(map(plain, topic_jobs.consume_topic_from_checkpoint(spark, sf001).collect())) == want
+    assert sorted(map(plain, arriving(topic_jobs.consume_topic_from_checkpoint, sf001))) == want
 
 
 def test_topic_roundtrip_check(spark, sf001):
@@ -106,5 +122,10 @@ def test_topic_roundtrip_check(spark, sf001):
 
 def test_publish_records_to_topic(spark, sf001):
     rows = topic_jobs.publish_records_to_topic(spark, sf001).collect()
-    table = model.replay(sf001, "orders")
-    assert sorted(r.order_id for r in rows) == sorted(k[0] for k in table)
+    want = {}
+    for (order_id,), row in model.replay(sf001, "orders").items():
+        date = row["order_date"] and row["order_date"].strftime("%Y-%m-%d %H:%M:%S")
+        want[order_id] = {**{c: row[c] for c in ("order_id", "product_id", "customer_id", "quantity")},
+                          "order_date": date}
+    assert len(rows) == len(want)
+    assert {r.order_id: json.loads(r.value_text) for r in rows} == want

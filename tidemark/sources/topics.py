@@ -1,7 +1,9 @@
 """Message topics as DataFrames with Kafka's columns.
 
 A topic holds rows ``(topic, partition, offset, timestamp, key, value)``; keys
-and values are bytes.  Two stores are supported:
+and values are bytes.  Messages that were landed in a table of all topics are read
+and streamed where they lie: name that table as the store's ``archive``.  New
+messages go to one of two stores:
 
 * ``files``: a folder per topic of Parquet files with those columns, written
   by Spark and read as a batch or as a file stream (new files are new
@@ -13,6 +15,7 @@ and values are bytes.  Two stores are supported:
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,7 @@ class TopicStore:
     location: str = ""
     store: str = "files"
     options: dict[str, str] = field(default_factory=dict)
+    archive: str = ""
 
     def folder(self, topic: str) -> str:
         return f"{self.location.rstrip('/')}/topic={topic}"
@@ -45,25 +49,32 @@ class TopicStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             # An absent folder is an empty topic.
-            return self.spark.createDataFrame([], TOPIC_SCHEMA)
+            df = self.spark.createDataFrame([], TOPIC_SCHEMA)
+        if self.archive:
+            earlier = self.spark.read.parquet(self.archive).filter(F.col("topic") == topic)
+            df = earlier.select(*TOPIC_COLUMNS).unionByName(df.select(*TOPIC_COLUMNS))
         return df.select(*TOPIC_COLUMNS)
 
-    def stream(self, topic: str, files_per_batch: int | None = None) -> DataFrame:
-        """``topic`` as a stream starting at the earliest message."""
+    def stream(self, *topics: str) -> DataFrame:
+        """``topics`` as one stream starting at the earliest message."""
         if self.store == "kafka":
             return (self.spark.readStream.format("kafka").options(**self.options)
-                    .option("subscribe", topic).option("startingOffsets", "earliest")
+                    .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
                     .load().select(*TOPIC_COLUMNS))
-        reader = self.spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-        return reader.load(self.folder(topic)).select(*TOPIC_COLUMNS)
-
-    def append(self, topic: str, messages: DataFrame, partitions: int = 1) -> None:
+        reader = self.spark.readStream.schema(TOPIC_SCHEMA)
+        parts = [reader.parquet(self.folder(t)) for t in topics] if self.location else []
+        if self.archive:
+            # A stream's plain path must be a folder; a pattern also finds a table kept in one file.
+            pattern = f"{self.archive[:-1]}[{self.archive[-1]}]"
+            parts.append(reader.parquet(pattern).filter(F.col("topic").isin(*topics)))
+        return reduce(DataFrame.unionByName, parts).select(*TOPIC_COLUMNS)
+
+    def append(self, topic: str, messages: DataFrame, partitions: int | None = None) -> None:
         """Append messages (``key``, ``value`` and optional ``timestamp``) to ``topic``.
 
         Returns after every message is stored.  In the file store each message
-        gets a partition and the next offsets of that partition.
+        gets a partition and the next offsets of that partition.  Every partition
+        of ``messages`` becomes one of the topic, unless ``partitions`` sets their number.
         """
         cols = messages.columns
         key = F.col("key").cast("binary") if "key" in cols else F.lit(None).cast("binary")
@@ -74,35 +85,13 @@ class TopicStore:
             (msgs.select("key", "value").write.format("kafka").options(**self.options)
              .option("topic", topic).save())
             return
-        current = self.read(topic)
-        base = {r["partition"]: r["next"] for r in
-                current.groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()}
-        msgs = msgs.repartition(partitions) if partitions > 1 else msgs.coalesce(1)
+        start = self.read(topic).groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
+        if partitions is not None:
+            msgs = msgs.repartition(partitions) if partitions > 1 else msgs.coalesce(1)
         spid = F.spark_partition_id()
         position = F.monotonically_increasing_id() - F.shiftleft(spid.cast("long"), 33)
-        start = F.lit(0).cast("long")
-        for p, nxt in base.items():
-            start = F.when(spid == p, F.lit(nxt)).otherwise(start)
-        out = msgs.select(F.lit(topic).alias("topic"), spid.alias("partition"),
-                          (start + position).alias("offset"), "timestamp", "key", "value")
+        numbered = msgs.select("*", spid.alias("partition"), position.alias("_position"))
+        out = numbered.join(start, "partition", "left").select(
+            F.lit(topic).alias("topic"), "partition",
+            (F.coalesce("_start", F.lit(0)) + F.col("_position")).alias("offset"), "timestamp", "key", "value")
         out.write.mode("append").parquet(self.folder(topic))
-
-
-def topic_waves(messages: DataFrame, topic: str, waves: int) -> list[DataFrame]:
-    """Split the messages of ``topic`` into ``waves`` groups by offset within each partition.
-
-    Wave ``i`` holds each partition's ``i``-th share of offsets, oldest first,
-    as the messages would arrive over time.  Rows are kept unchanged.
-    """
-    msgs = messages.filter(F.col("topic") == topic).select(*TOPIC_COLUMNS)
-    bounds = (msgs.groupBy("partition")
-              .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi")))
-    wave = F.least(F.lit(waves - 1), F.floor((F.col("offset") - F.col("_lo")) * waves
-                                             / (F.col("_hi") - F.col("_lo") + 1))).cast("int")
-    tagged = msgs.join(bounds, "partition").withColumn("_wave", wave)
-    return [tagged.filter(F.col("_wave") == w).select(*TOPIC_COLUMNS) for w in range(waves)]
-
-
-def land_messages(store: TopicStore, topic: str, messages: DataFrame) -> None:
-    """Store already-numbered messages (all six columns) in the file store of ``topic``."""
-    messages.select(*TOPIC_COLUMNS).write.mode("append").parquet(store.folder(topic))

@@ -4,7 +4,11 @@ Streams read a topic from its earliest message and keep their position in a
 checkpoint folder; each run processes what is available
 (``trigger(availableNow=True)``) and ends, so a scheduler can start, stop and
 restart them.  Sinks are idempotent per micro-batch: a batch replayed after a
-failure rewrites the same output version instead of adding to it.
+failure is recognised by its id and not applied twice.
+
+The jobs stream the landed topic table where it lies.  Each keeps its checkpoint
+and its output in one ``state`` folder; a later run with the same folder takes up
+the messages that arrived since.
 
 Keyed state that must follow producer order rather than arrival order (the
 orders upsert, the first copy of a value) is merged with ``min_by``/``max_by``
@@ -25,8 +29,8 @@ from tidemark.operators.records import prepare
 from tidemark.plans.specs import ORDERS
 from tidemark.session import configure, fresh_path
 from tidemark.sinks.publish import VersionedTable
-from tidemark.sources.landed import LandedFeeds
-from tidemark.sources.topics import TOPIC_COLUMNS, TopicStore, land_messages, topic_waves
+from tidemark.sources.landed import TOPIC_TABLE, LandedFeeds
+from tidemark.sources.topics import TOPIC_COLUMNS, TOPIC_SCHEMA, TopicStore
 
 ORDERS_TOPIC = "orders-feed"
 HEALTH_TOPIC = "staging-healthcheck"
@@ -124,72 +128,52 @@ def _run_available(stream: DataFrame, checkpoint: str, sink) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def land_topic_stream(store: TopicStore, topics: list[str], landing: str,
-                      checkpoint: str) -> None:
-    """Append every new message of ``topics`` to ``landing`` exactly once, then stop."""
-    streams = [store.stream(t) for t in topics]
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s)
-    _run_available(union, checkpoint,
-                   lambda q: q.format("parquet").option("path", landing).outputMode("append"))
-
+def landed_topics(spark: SparkSession, root: str, location: str = "") -> TopicStore:
+    """The landed topic table as a store; new messages go to ``location``."""
+    return TopicStore(spark, location, archive=f"{root.rstrip('/')}/{TOPIC_TABLE}.parquet")
 
-def _stage_topic(spark: SparkSession, root: str, topics: list[str], waves: int):
-    """A file-backed copy of the landed topics, to be released in ``waves`` appends."""
-    store = TopicStore(spark, fresh_path(spark, "topics"))
-    msgs = LandedFeeds(spark, root).topic()
-    return store, {t: topic_waves(msgs, t, waves) for t in topics}
 
+def consume_topic_from_checkpoint(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Land every message of both topics once, across stops and restarts of the stream."""
+    configure(spark)
+    state = state or fresh_path(spark, "landing")
+    _run_available(landed_topics(spark, root).stream(ORDERS_TOPIC, HEALTH_TOPIC), f"{state}/checkpoint",
+                   lambda q: q.format("parquet").option("path", f"{state}/messages").outputMode("append"))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{state}/messages").select(*TOPIC_COLUMNS)
 
-def consume_topic_from_checkpoint(spark: SparkSession, root: str, waves: int = 2) -> DataFrame:
-    """Land every message of both topics once, across stops and restarts of the stream.
 
-    The topic is released in ``waves``; after each, the stream is started from
-    its checkpoint, catches up and stops.
-    """
-    configure(spark)
-    topics = [r["topic"] for r in
-              LandedFeeds(spark, root).topic().select("topic").distinct().collect()]
-    store, parts = _stage_topic(spark, root, topics, waves)
-    landing, checkpoint = fresh_path(spark, "landing"), fresh_path(spark, "landing-ckpt")
-    for w in range(waves):
-        for t in topics:
-            land_messages(store, t, parts[t][w])
-        land_topic_stream(store, topics, landing, checkpoint)
-    return spark.read.parquet(landing).select(*TOPIC_COLUMNS)
-
-
-def _upsert_by(table: VersionedTable, batch_id: int, updates: DataFrame, key: str) -> None:
-    """Replace the rows of ``updates``' keys in ``table``; idempotent per batch id."""
+def _holds_batch(table: VersionedTable, batch_id: int) -> bool:
+    """Whether ``table`` already includes the batch, which a restart then replays."""
     current = table.latest()
-    if current is not None and current.load_no >= batch_id:
-        return
-    stored = table.read(current)
-    if stored is not None:
-        updates = stored.join(updates.select(key), key, "left_anti").unionByName(updates)
-    table.publish(updates, (batch_id, 0))
+    return current is not None and current.load_no >= batch_id
+
 
+def dedupe_topic_values(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The first message (by producer order) of each distinct orders value, with copies.
 
-def dedupe_topic_values(spark: SparkSession, root: str, waves: int = 2) -> DataFrame:
-    """The first message (by producer order) of each distinct orders value, with copies."""
+    What is known of a value lies in the output table alone; the stream keeps no state.
+    """
     configure(spark)
-    store, parts = _stage_topic(spark, root, [ORDERS_TOPIC], waves)
-    table = VersionedTable(spark, fresh_path(spark, "dedupe"))
-    checkpoint = fresh_path(spark, "dedupe-ckpt")
+    state = state or fresh_path(spark, "dedupe")
+    table = VersionedTable(spark, f"{state}/values")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _upsert_by(table, batch_id, batch, "value")
-
-    for w in range(waves):
-        land_messages(store, ORDERS_TOPIC, parts[ORDERS_TOPIC][w])
-        firsts = (store.stream(ORDERS_TOPIC).filter(F.col("value").isNotNull())
-                  .groupBy("value")
-                  .agg(F.min(producer_order()).alias("first"),
-                       F.count(F.lit(1)).alias("copies")))
-        _run_available(firsts, checkpoint,
-                       lambda q: q.outputMode("update").foreachBatch(merge))
+        if _holds_batch(table, batch_id):
+            return
+        seen = batch.filter(F.col("value").isNotNull()).select(
+            "value", producer_order().alias("first"), F.lit(1).cast("bigint").alias("copies"))
+        stored = table.read()
+        if stored is not None:
+            seen = seen.unionByName(stored)
+        table.publish(seen.groupBy("value").agg(F.min("first").alias("first"), F.sum("copies").alias("copies")),
+                      (batch_id, 0))
+
+    _run_available(landed_topics(spark, root).stream(ORDERS_TOPIC), f"{state}/checkpoint",
+                   lambda q: q.foreachBatch(merge))
     out = table.read()
+    if out is None:
+        out = spark.createDataFrame([], "value binary, copies bigint, "
+                                        "first struct<timestamp: timestamp, partition: int, offset: bigint>")
     return out.select(F.col("first.partition").alias("partition"),
                       F.col("first.offset").alias("offset"),
                       utc_wall_clock(F.col("first.timestamp")).alias("timestamp"),
@@ -200,8 +184,8 @@ _KEPT = list(ORDERS.kept)
 _UPDATED = [c for c in ORDERS.table_columns if c not in ORDERS.key and c not in ORDERS.kept]
 
 
-def _orders_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a batch of messages into valid typed order records and quarantined messages."""
+def _order_records(batch: DataFrame) -> DataFrame:
+    """Messages as typed order records, with the ``reason`` why one can't be applied (else NULL)."""
     decoded = batch.select("topic", "partition", "offset", "timestamp",
                            message_state(F.col("value")).alias("state"),
                            utf8_text(F.col("value")).alias("payload"))
@@ -209,12 +193,8 @@ def _orders_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("state") != "ok", F.col("state"))
               .when(~F.col("is_object"), "not_json_object")
               .when(~F.col("key_ok"), "null_key"))
-    typed = typed.withColumn("reason", reason)
-    bad = typed.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset",
-                                                            "reason")
-    good = (typed.filter(F.col("reason").isNull())
+    return (typed.drop("fields", "payload").withColumn("reason", reason)
             .withColumn("dv_load_timestamp", utc_wall_clock(F.col("timestamp"))))
-    return good, bad
 
 
 def merge_orders(stored: DataFrame | None, good: DataFrame) -> DataFrame:
@@ -254,53 +234,51 @@ def stream_orders_to_staging(store: TopicStore, table: VersionedTable, quarantin
     """Apply every new orders message to the staging state, then stop."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.latest()
-        if current is not None and current.load_no >= batch_id:
+        if _holds_batch(table, batch_id):
             return
-        good, bad = _orders_batch(batch)
+        spark = batch.sparkSession
+        records = _order_records(batch).persist()
         # A replayed batch whose quarantine was committed keeps it; otherwise it
         # writes into a folder of its own attempt.
-        spark = batch.sparkSession
         done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
             f"{quarantine.rstrip('/')}/batch={batch_id}")
         fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         committed = fs.exists(done) and any(
             fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
             for s in fs.listStatus(done))
-        if not committed:
-            bad.write.mode("errorifexists").parquet(
-                f"{quarantine.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
-        table.publish(merge_orders(table.read(current), good), (batch_id, 0))
+        try:
+            if not committed:
+                bad = records.filter(F.col("reason").isNotNull())
+                bad.select("topic", "partition", "offset", "reason").write.mode("errorifexists").parquet(
+                    f"{quarantine.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
+            table.publish(merge_orders(table.read(), records.filter(F.col("reason").isNull())), (batch_id, 0))
+        finally:
+            records.unpersist()
 
     _run_available(store.stream(topic), checkpoint, lambda q: q.foreachBatch(apply))
 
 
-def load_orders_from_topic(spark: SparkSession, root: str, waves: int = 2) -> DataFrame:
-    """The orders staging table built by streaming the orders topic, restarted per wave."""
+def load_orders_from_topic(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The orders staging table built by streaming the orders topic."""
     configure(spark)
-    store, parts = _stage_topic(spark, root, [ORDERS_TOPIC], waves)
-    table = VersionedTable(spark, fresh_path(spark, "orders-from-topic"))
-    quarantine = fresh_path(spark, "orders-topic-quarantine")
-    checkpoint = fresh_path(spark, "orders-topic-ckpt")
-    for w in range(waves):
-        land_messages(store, ORDERS_TOPIC, parts[ORDERS_TOPIC][w])
-        stream_orders_to_staging(store, table, quarantine, checkpoint)
-    state = table.read()
-    if state is None:
+    state = state or fresh_path(spark, "orders-from-topic")
+    table = VersionedTable(spark, f"{state}/orders")
+    stream_orders_to_staging(landed_topics(spark, root), table, f"{state}/quarantine", f"{state}/checkpoint")
+    orders = table.read()
+    if orders is None:
         return spark.createDataFrame([], ", ".join(
             f"{c} {t}" for c, t in ORDERS.columns) + ", md5_hash string, "
             "dv_load_timestamp timestamp_ntz")
-    return state.select(*ORDERS.table_columns)
+    return orders.select(*ORDERS.table_columns)
 
 
 def topic_roundtrip_check(spark: SparkSession, root: str,
                           text: str = "staging check") -> DataFrame:
     """Publish one text message to the health-check topic, then read the first message."""
     configure(spark)
-    store, parts = _stage_topic(spark, root, [HEALTH_TOPIC], 1)
-    land_messages(store, HEALTH_TOPIC, parts[HEALTH_TOPIC][0])
+    store = landed_topics(spark, root, fresh_path(spark, "topics"))
     store.append(HEALTH_TOPIC, spark.range(1).select(F.encode(F.lit(text), "UTF-8")
-                                                     .alias("value")))
+                                                     .alias("value")), partitions=1)
     first = store.read(HEALTH_TOPIC).orderBy("partition", "offset").limit(1)
     raw = F.col("value")
     text = (F.when(raw.isNull(), F.lit(None).cast("string"))
@@ -309,7 +287,7 @@ def topic_roundtrip_check(spark: SparkSession, root: str,
     return first.select("topic", "partition", "offset", text.alias("value_text"))
 
 
-def publish_records_to_topic(spark: SparkSession, root: str, partitions: int = 4) -> DataFrame:
+def publish_records_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """Publish every orders staging row as a JSON message, then read the topic back."""
     from tidemark.plans.loads import load_orders
     configure(spark)
@@ -319,8 +297,7 @@ def publish_records_to_topic(spark: SparkSession, root: str, partitions: int = 4
         F.date_format("order_date", "yyyy-MM-dd HH:mm:ss").alias("order_date")),
         {"ignoreNullFields": "false"})
     store = TopicStore(spark, fresh_path(spark, "topics"))
-    store.append(STAGED_TOPIC, orders.select(F.encode(doc, "UTF-8").alias("value")),
-                 partitions=partitions)
+    store.append(STAGED_TOPIC, orders.select(F.encode(doc, "UTF-8").alias("value")))
     back = store.read(STAGED_TOPIC).select(F.col("value").cast("string").alias("value_text"))
     return back.select(F.get_json_object("value_text", "$.order_id").alias("order_id"),
                        "value_text")
