@@ -272,6 +272,26 @@ def load_orders_from_topic(spark: SparkSession, root: str, state: str | None = N
     return orders.select(*ORDERS.table_columns)
 
 
+def api_topic_order_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Orders on which the table loaded from the API and the one streamed from the topic differ.
+
+    Tells which of them holds the order and, for both, the differing columns; hashes and load
+    times are not compared.
+    """
+    from tidemark.plans.loads import load_orders
+    compared = ["product_id", "customer_id", "quantity", "order_date"]
+    tables = [table.select("order_id", F.struct(*compared).alias(name)) for name, table in
+              (("api", load_orders(spark, root)), ("topic", load_orders_from_topic(spark, root)))]
+    both = tables[0].join(tables[1], "order_id", "full")
+    found_in = (F.when(F.col("topic").isNull(), "api").when(F.col("api").isNull(), "topic").otherwise("both"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"api.{c}").eqNullSafe(F.col(f"topic.{c}")), F.lit(c)) for c in compared]))
+    return (both.select("order_id", found_in.alias("found_in"),
+                        F.when(found_in == "both", differing).otherwise(F.array().cast("array<string>"))
+                        .alias("differing"))
+            .filter((F.col("found_in") != "both") | (F.size("differing") > 0)))
+
+
 def topic_roundtrip_check(spark: SparkSession, root: str,
                           text: str = "staging check") -> DataFrame:
     """Publish one text message to the health-check topic, then read the first message."""
