@@ -68,9 +68,10 @@ def skipped_payment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per applied payments fetch: records dropped because their hash was stored."""
     from tidemark.operators.change_filter import hash_filter_history
     from tidemark.operators.records import PreparedFeed
+    from tidemark.plans.change_reports import finish
     feed = PreparedFeed(LandedFeeds(spark, root), SPECS["payments"], distinct=True)
     _, dropped = hash_filter_history(feed.applied(), SPECS["payments"])
-    return dropped.groupBy("load_no", "attempt").agg(F.count(F.lit(1)).alias("skipped"))
+    return finish(dropped.groupBy("load_no", "attempt").agg(F.count(F.lit(1)).alias("skipped")), [feed])
 
 
 def records_per_fetch(spark: SparkSession, root: str) -> DataFrame:
