@@ -6,9 +6,11 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tidemark.plans import change_reports, fetch_reports, landing_jobs, loads, record_queries
+from tidemark.sources.landed import LandedFeeds
 
 FOLDERS = ["sf0.001", "odd"]
 ENDPOINTS = list(model.ENDPOINT_FEEDS)
@@ -509,11 +511,12 @@ def test_fold_order_versions(spark, odd):
 
 
 def test_approx_estimates_within_bounds(spark, sf01):
-    exact = {}
-    for r in fetch_reports.key_delivery_history(spark, sf01).collect():
-        exact[r.endpoint] = exact.get(r.endpoint, 0) + 1
+    keyed = fetch_reports.all_keyed_records(LandedFeeds(spark, sf01))
+    exact = {tuple(r)[:3]: r["keys"] for r in keyed.groupBy("endpoint", "load_no", "attempt")
+             .agg(F.count_distinct("entity_key").alias("keys")).collect()}
     for r in fetch_reports.approx_distinct_keys_per_fetch(spark, sf01).collect():
-        assert r.approx_keys >= 0
+        keys = exact.get(tuple(r)[:3], 0)
+        assert abs(r.approx_keys - keys) <= 0.05 * keys
     got = {(r.endpoint, r.member): r.approx_values
            for r in fetch_reports.approx_distinct_values_per_member(spark, sf01).collect()}
     for ep in ENDPOINTS:
