@@ -112,7 +112,8 @@ class PreparedFeed:
     """
 
     def __init__(self, landed: LandedFeeds, spec: LoadSpec, distinct: bool = False,
-                 max_load_no: int | None = None, after: tuple[int, int] | None = None):
+                 max_load_no: int | None = None, after: tuple[int, int] | None = None,
+                 leave_out_bad: bool = False):
         self.landed, self.spec = landed, spec
         self.max_load_no, self.after = max_load_no, after
         recs = landed.records(spec.endpoint, distinct=distinct)
@@ -126,8 +127,10 @@ class PreparedFeed:
         self.distinct = distinct
         # The payload text and its map are not needed once typed; keeping them out
         # of the cache keeps it close to the size of the typed columns.
-        self.records = (prepare(recs, spec).drop("fields", "payload")
-                        .persist(StorageLevel.MEMORY_AND_DISK))
+        prepared = prepare(recs, spec).drop("fields", "payload")
+        if leave_out_bad:
+            prepared = prepared.filter(record_verdict().isNull())
+        self.records = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         self._outcomes: list | None = None
 
     def outcome_rows(self) -> list:

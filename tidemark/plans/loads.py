@@ -11,6 +11,8 @@ version.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,18 +64,37 @@ def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec,
                                          any_shared if stored is None else None)
         new_rows = table_from_history(history, spec)
         if stored is not None:
-            untouched = stored.join(new_rows.select(*spec.key), list(spec.key), "left_anti")
-            new_rows = untouched.unionByName(new_rows)
+            new_rows = _rows_by_key(stored, new_rows, spec, "left_anti").unionByName(new_rows)
         return _typed(new_rows, spec)
-    if stored is not None:
-        # The stored rows go first in arrival order, so kept columns stay.
-        prior = stored.select(*spec.table_columns,
-                              F.lit(-1).alias("load_no"), F.lit(-1).alias("attempt"),
-                              F.lit(-1).cast("bigint").alias("response_id"),
-                              F.lit(-1).alias("pos"))
-        cols = spec.table_columns + ["load_no", "attempt", "response_id", "pos"]
-        records = prior.unionByName(records.select(*cols))
-    return _typed(fold_latest(records, spec), spec)
+    return upsert(stored, records, spec)
+
+
+def _rows_by_key(stored: DataFrame, records: DataFrame, spec: LoadSpec, how: str) -> DataFrame:
+    """Stored rows whose key is (``left_semi``) or is not (``left_anti``) among ``records``."""
+    incoming = records.select(*[F.col(k).alias(f"_in_{k}") for k in spec.key])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in spec.key])
+    return stored.join(incoming, same, how)
+
+
+def upsert(stored: DataFrame | None, records: DataFrame, spec: LoadSpec) -> DataFrame:
+    """``stored`` after writing every one of ``records`` in arrival order.
+
+    Rows whose key no record carries pass through a join on the key alone, which
+    Spark turns into a broadcast of the incoming keys when they are few, so a
+    small batch does not shuffle the stored table.
+    """
+    if stored is None:
+        return _typed(fold_latest(records, spec), spec)
+    order = {"load_no": "int", "attempt": "int", "response_id": "bigint", "pos": "int"}
+    written = records.select(*spec.table_columns, *order)
+    if spec.kept:
+        # The stored rows go first in arrival order, so their kept columns stay.
+        written = (_rows_by_key(stored, records, spec, "left_semi")
+                   .select(*spec.table_columns,
+                           *[F.lit(-1).cast(t).alias(c) for c, t in order.items()])
+                   .unionByName(written))
+    untouched = _typed(_rows_by_key(stored, records, spec, "left_anti"), spec)
+    return untouched.unionByName(_typed(fold_latest(written, spec), spec))
 
 
 def nothing_new(records: DataFrame, stored: DataFrame) -> bool:
@@ -82,18 +103,21 @@ def nothing_new(records: DataFrame, stored: DataFrame) -> bool:
 
 
 def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
-             max_load_no: int | None = None) -> DataFrame:
+             max_load_no: int | None = None, leave_out_bad: bool = False) -> DataFrame:
     """Apply the fetches not yet in ``target`` and publish the new table version.
 
-    Only records of fetches after the last published one are read.  Returns the
-    published table (or the current one when nothing new applies).
+    Only records of fetches after the last published one are read.  With
+    ``leave_out_bad``, records that would reject their fetch are left out, so that
+    the rest of it applies.  Returns the published table (or the current one when
+    nothing new applies).
     """
     spark = landed.spark
     table = VersionedTable(spark, target)
     current = table.latest()
     stored = table.read(current) if current else None
     watermark = current.watermark if current else None
-    feed = PreparedFeed(landed, spec, max_load_no=max_load_no, after=watermark)
+    feed = PreparedFeed(landed, spec, max_load_no=max_load_no, after=watermark,
+                        leave_out_bad=leave_out_bad)
     try:
         shared = feed.check()
         pending = feed.applied_fetches()

@@ -63,6 +63,7 @@ class LoadSpec:
     key_members: tuple[str, ...]
     convert: Converter
     row_hash: HashFn
+    hashed_texts: Callable[[Members], list[Column]]
     expected_members: tuple[str, ...]
     kept: tuple[str, ...] = ()
     stamped: bool = False
@@ -138,9 +139,7 @@ def _orders_convert(m: Members) -> dict[str, Column]:
     }
 
 
-def _orders_hash(m: Members) -> Column:
-    return hashing.hash_delimited(_text(m, "order_id", "product_id", "customer_id",
-                                        "quantity", "order_date"))
+_ORDER_MEMBERS = ("order_id", "product_id", "customer_id", "quantity", "order_date")
 
 
 ORDERS = LoadSpec(
@@ -148,8 +147,9 @@ ORDERS = LoadSpec(
     columns=(("order_id", "string"), ("product_id", "string"), ("customer_id", "string"),
              ("quantity", "int"), ("order_date", TS)),
     key=("order_id",), key_members=("order_id",),
-    convert=_orders_convert, row_hash=_orders_hash,
-    expected_members=("order_id", "product_id", "customer_id", "quantity", "order_date"),
+    convert=_orders_convert,
+    row_hash=lambda m: hashing.hash_delimited(_text(m, *_ORDER_MEMBERS)),
+    hashed_texts=lambda m: _text(m, *_ORDER_MEMBERS), expected_members=_ORDER_MEMBERS,
     kept=("product_id", "customer_id"), stamped=True,
 )
 
@@ -182,7 +182,8 @@ ORDER_ITEMS = LoadSpec(
              ("seller_id", "string"), ("shipping_limit_date", TS), ("price", DEC),
              ("freight_value", DEC)),
     key=("order_id", "order_item_id"), key_members=("order_id", "order_item_id"),
-    convert=_items_convert, row_hash=_items_hash, expected_members=_ITEM_MEMBERS,
+    convert=_items_convert, row_hash=_items_hash,
+    hashed_texts=lambda m: _text(m, *_ITEM_MEMBERS), expected_members=_ITEM_MEMBERS,
     stamped=True,
 )
 
@@ -218,11 +219,10 @@ def _payments_convert(m: Members) -> dict[str, Column]:
     return values
 
 
-def _payments_hash(m: Members) -> Column:
+def _payments_texts(m: Members) -> list[Column]:
     v = payment_values(m)
-    return hashing.hash_plain([v["order_id"], v["payment_sequential"].cast("string"),
-                               v["payment_type"], v["payment_installments"].cast("string"),
-                               python_float_text(v["payment_value"])])
+    return [v["order_id"], v["payment_sequential"].cast("string"), v["payment_type"],
+            v["payment_installments"].cast("string"), python_float_text(v["payment_value"])]
 
 
 def _payments_values_ok(m: Members) -> Column:
@@ -238,7 +238,8 @@ PAYMENTS = LoadSpec(
     columns=(("order_id", "string"), ("payment_sequential", "int"), ("payment_type", "string"),
              ("payment_installments", "int"), ("payment_value", DEC)),
     key=("order_id", "payment_sequential"), key_members=("order_id",),
-    convert=_payments_convert, row_hash=_payments_hash,
+    convert=_payments_convert, row_hash=lambda m: hashing.hash_plain(_payments_texts(m)),
+    hashed_texts=_payments_texts,
     expected_members=("order_id", "payment_sequential", "payment_type",
                       "payment_installments", "payment_value"),
     skip_stored_hashes=True, value_check=_payments_values_ok,
@@ -270,10 +271,6 @@ def _products_values_ok(m: Members) -> Column:
     return ok
 
 
-def _products_hash(m: Members) -> Column:
-    return hashing.hash_plain(_text(m, *_PRODUCT_MEMBERS))
-
-
 PRODUCTS = LoadSpec(
     endpoint="products", feed="product_feed",
     columns=(("product_id", "string"), ("product_category_name", "string"),
@@ -281,7 +278,9 @@ PRODUCTS = LoadSpec(
              ("product_photos_qty", "int"), ("product_weight_g", DEC),
              ("product_length_cm", DEC), ("product_height_cm", DEC), ("product_width_cm", DEC)),
     key=("product_id",), key_members=("product_id",),
-    convert=product_conversions, row_hash=_products_hash, expected_members=_PRODUCT_MEMBERS,
+    convert=product_conversions,
+    row_hash=lambda m: hashing.hash_plain(_text(m, *_PRODUCT_MEMBERS)),
+    hashed_texts=lambda m: _text(m, *_PRODUCT_MEMBERS), expected_members=_PRODUCT_MEMBERS,
     value_check=_products_values_ok,
 )
 
@@ -296,6 +295,7 @@ SELLERS = LoadSpec(
     key=("seller_id",), key_members=("seller_id",),
     convert=lambda m: {n: m.text(n) for n in _SELLER_MEMBERS},
     row_hash=lambda m: hashing.hash_plain(_text(m, *_SELLER_MEMBERS)),
+    hashed_texts=lambda m: _text(m, *_SELLER_MEMBERS),
     expected_members=_SELLER_MEMBERS, status_rule=STATUS_NOT_ERROR,
 )
 
@@ -323,6 +323,7 @@ USERS = LoadSpec(
     key=("user_name",), key_members=("user_name",),
     convert=_users_convert,
     row_hash=lambda m: hashing.hash_plain(_text(m, *_USER_MEMBERS)),
+    hashed_texts=lambda m: _text(m, *_USER_MEMBERS),
     expected_members=_USER_MEMBERS, status_rule=STATUS_NOT_ERROR,
     value_check=_users_values_ok,
 )
@@ -341,11 +342,10 @@ def _feedback_convert(m: Members) -> dict[str, Column]:
     }
 
 
-def _feedback_hash(m: Members) -> Column:
+def _feedback_texts(m: Members) -> list[Column]:
     parsed = dates.parse_strict(m.text("feedback_date"))
-    return hashing.hash_plain(_text(m, "feedback_id", "order_id", "customer_id",
-                                    "feedback_score", "comments")
-                              + [dates.hash_time_text(parsed)])
+    return _text(m, "feedback_id", "order_id", "customer_id", "feedback_score",
+                 "comments") + [dates.hash_time_text(parsed)]
 
 
 FEEDBACK = LoadSpec(
@@ -353,7 +353,8 @@ FEEDBACK = LoadSpec(
     columns=(("feedback_id", "string"), ("order_id", "string"), ("customer_id", "string"),
              ("rating", "int"), ("comments", "string"), ("feedback_date", TS)),
     key=("feedback_id",), key_members=("feedback_id",),
-    convert=_feedback_convert, row_hash=_feedback_hash,
+    convert=_feedback_convert, row_hash=lambda m: hashing.hash_plain(_feedback_texts(m)),
+    hashed_texts=_feedback_texts,
     expected_members=("feedback_id", "order_id", "customer_id", "feedback_score",
                       "comments", "feedback_date"),
     kept=("order_id", "customer_id"), stamped=True,

@@ -17,6 +17,7 @@ import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6,})_l(-?\d+)_a(-?\d+)$")
 
@@ -93,6 +94,17 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(version.path)
 
+    def row_counts(self) -> DataFrame | None:
+        """Rows of every committed version, counted in its own files; None without versions."""
+        versions = self.versions()
+        if not versions:
+            return None
+        parts = {"version": "bigint", "load_no": "int", "attempt": "int"}
+        named = [F.regexp_extract("_metadata.file_path", r"/v(\d+)_l(-?\d+)_a(-?\d+)/[^/]*$", i)
+                 .cast(kind).alias(name) for i, (name, kind) in enumerate(parts.items(), 1)]
+        return (self.spark.read.parquet(*[v.path for v in versions]).select(*named)
+                .groupBy(*parts).agg(F.count(F.lit(1)).alias("row_count")))
+
     def publish(self, df: DataFrame, watermark: tuple[int, int]) -> Version:
         """Write ``df`` as the next version; it becomes visible once fully written.
 
