@@ -67,3 +67,12 @@ def test_few_vectors_are_all_found(spark):
     got, want = search(spark, np.arange(12), data, 20), full_search(np.arange(12), data.astype(float), 20)
     assert {q: [i for i, _ in v] for q, v in got.items()} == {q: [i for i, _ in v] for q, v in want.items()}
     assert np.allclose([s for v in got.values() for _, s in v], [s for v in want.values() for _, s in v])
+
+
+def test_lone_vector_still_finds_neighbours():
+    data = np.ones((50, 16))
+    data[0] = -1
+    model = np.zeros(16), np.eye(16)
+    index, code = neighbours.Index(np.arange(50), data, model), neighbours.encode(data, model)[0]
+    assert list(index.within(code, 2)) == [0]
+    assert len(index.at_least(21, code, 2)) == len(index.at_least(90, code, 2)) == 50

@@ -4,6 +4,7 @@ Vectors become binary codes: their signs after a learned rotation.  A code is sp
 into substrings of eight bits.  By the pigeonhole principle, two codes within a
 Hamming radius have at least one pair of substrings within that radius divided by the
 number of substrings, so looking up those substrings finds every code in the radius.
+For a vector far from the others the radius widens until it holds enough of them.
 What is found is ranked by the inner product of the original vectors.
 
 The rotation and the radius are learned on a bounded sample.  All rows are indexed, in
@@ -93,6 +94,14 @@ class Index:
         found = np.flatnonzero(found)
         return found[np.bitwise_count(self.codes[found] ^ code).sum(axis=1) <= radius]
 
+    def at_least(self, count: int, code: np.ndarray, radius: int) -> np.ndarray:
+        """Rows within ``radius``, or within the first wider one that holds ``count`` rows or all."""
+        found = self.within(code, radius)
+        while len(found) < min(count, len(self.ids)):
+            radius += len(code)
+            found = self.within(code, radius)
+        return found
+
 
 def _blocks(vectors: DataFrame, size: int, count: int, dimensions: int) -> DataFrame:
     """Packs vectors into rows of up to ``size`` ids and vectors: ``part``, ``ids``, ``data``."""
@@ -138,7 +147,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
                 index = Index(np.frombuffer(row["ids"], dtype=np.int64), data, model)
                 out = []
                 for query, vector, code in zip(np.frombuffer(row["query_ids"], dtype=np.int64), asked, encode(asked, model)):
-                    found = index.within(code, radius)
+                    found = index.at_least(k + 1, code, radius)  # the query itself may be among them
                     found = found[index.ids[found] != query]
                     scores = data[found] @ vector
                     top = best(scores, index.ids[found], k)
