@@ -72,3 +72,17 @@ def test_bands_reject_noise_and_keep_prose(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
+
+
+def test_clean_texts_of_all_scripts_are_kept(spark):
+    """Few Korean and Russian texts among Latin ones; their words in scrambled spelling are noise."""
+    rng = random.Random(5)
+    words = {"ko": "강은 오래된 돌다리 아래로 흐르고 사람들은 일터에서 집으로 걸어가며 날씨와 빵에 대해 이야기한다",
+             "ru": "река течёт под старыми каменными мостами пока люди идут домой с работы и говорят о погоде и хлебе"}
+    rows = [(i, prose(rng, rng.randint(30, 200)), "it", "s", 1, "x") for i in range(200)]
+    for at, (lang, text) in zip((1000, 2000), words.items()):
+        rows += [(at + i, " ".join(rng.choices(text.split(), k=rng.randint(25, 400))), lang, "s", 1, "x") for i in range(60)]
+        letters = text.replace(" ", "")
+        rows.append((at + 900, " ".join("".join(rng.choices(letters, k=5)) for _ in range(120)), lang, "s", 1, "x"))
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i for i, good in kept.items() if not good} == {1900, 2900}

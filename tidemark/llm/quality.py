@@ -4,16 +4,16 @@ A document is rejected when it is very short, when too much of it repeats, or
 when a character n-gram model finds it much less or much more predictable than
 the other texts of its language.
 
-The language models are modified Kneser-Ney models.  Spark counts the n-grams of
-every document; the characters are first folded to ``len(SYMBOLS)`` classes, so a
-model never holds more than ``32 ** 4`` n-grams per language, whatever the size
-of the corpus.  That bound is what allows the counts to be gathered on the driver
-and the finished models (sorted arrays of n-gram codes with their probabilities)
-to be sent to every task.
+The language models are modified Kneser-Ney models of real characters, one for each
+language label.  An n-gram is a number with ``BITS`` bits for each character, so all
+scripts are told apart.  Spark counts the n-grams of every document; the finished
+models (sorted arrays of n-grams with their probabilities) are sent to every task, so
+the driver needs memory for the distinct n-grams of all languages.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import materialize, measure_texts, row_key, table
 
-#: Character classes: white space, the letters a to z without regard to case, then
-#: digits, sentence punctuation, other signs, accented Latin letters, other letters.
-SYMBOLS = (" ", *"abcdefghijklmnopqrstuvwxyz", "0", ".", "#", "é", "я")
+#: Bits of a character in an n-gram.
+BITS = 16
+#: Characters as n-grams hold them: see ``_symbol_table``.
+SYMBOLS = range(1 << BITS)
 ORDER = 4
-#: Languages with a model of their own; all others share the model ``other``.
-LANGUAGES = ("de", "en", "es", "fr")
+#: The model of texts without a language.
 OTHER = "other"
+#: Characters that are counted or scored in one go, unless a single text has more.
+CHUNK = 1_000_000
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SIGNS = b"#*$%&|<>"
@@ -46,42 +48,53 @@ MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
             "model", "bits", "letters")
 
 
-def _class_table() -> np.ndarray:
-    """The class of each code point below 0x3000; all further ones are other letters."""
-    out = np.empty(0x3000, dtype=np.uint8)
-    for point in range(len(out)):
+def _symbol_table() -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of each code point below 0x10000, and whether it belongs to a word.
+
+    Letters lose their case, all digits are one symbol, and so is all white space.
+    Vowel signs and other marks belong to words as letters do.
+    """
+    symbols, letters = np.arange(len(SYMBOLS), dtype=np.uint64), np.zeros(len(SYMBOLS), dtype=bool)
+    for point in SYMBOLS:
         ch = chr(point)
         if ch.isspace() or point < 32:
-            name = " "
-        elif ch.isascii() and ch.isalpha():
-            name = ch.lower()
-        elif ch.isnumeric():
-            name = "0"
-        elif ch in ".,;:!?'\"-()’“”¡¿":
-            name = "."
-        elif ch.isalpha():
-            name = "é" if point < 0x250 else "я"
-        else:
-            name = "#"
-        out[point] = SYMBOLS.index(name)
-    return out
+            symbols[point] = ord(" ")
+        elif ch.isdecimal():
+            symbols[point] = ord("0")
+        elif unicodedata.category(ch)[0] in "LM":
+            letters[point] = True
+            if len(ch.lower()) == 1:
+                symbols[point] = ord(ch.lower())
+    return symbols, letters
+
+
+SYMBOL, LETTER = _symbol_table()
 
 
-CLASSES = _class_table()
-LETTER = np.array([name.isalpha() for name in SYMBOLS])
+def _points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
 def grams(text: str) -> np.ndarray:
-    """The code of the n-gram that ends at each character; white space stands before the text."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    classes = np.zeros(len(points) + ORDER - 1, dtype=np.int32)
-    classes[ORDER - 1:] = CLASSES[np.minimum(points, len(CLASSES) - 1)]
-    n, code = len(points), 0
+    """The n-gram that ends at each character; white space stands before the text.
+
+    Characters beyond the first 0x10000 share the 2,048 numbers that no character has.
+    """
+    points = _points(text)
+    symbols = np.full(len(points) + ORDER - 1, ord(" "), dtype=np.uint64)
+    symbols[ORDER - 1:] = SYMBOL[np.where(points < len(SYMBOLS), points, 0xD800 + points % 2048)]
+    n, code = len(points), np.zeros(len(points), dtype=np.uint64)
     for k in range(ORDER):
-        code = code * len(SYMBOLS) + classes[k:k + n]
+        code = (code << np.uint64(BITS)) | symbols[k:k + n]
     return code
 
 
+def letter_count(points: np.ndarray) -> int:
+    """Letters and marks; beyond the first 0x10000 characters, those of the ideographic planes."""
+    low = points < len(SYMBOLS)
+    return int(LETTER[points[low]].sum() + (points[~low] >= 0x20000).sum())
+
+
 def cross_entropy(text: str, each: np.ndarray) -> tuple[int, float, int]:
     """The model that fits a text best, its bits per letter, and the letters.
 
@@ -89,37 +102,53 @@ def cross_entropy(text: str, each: np.ndarray) -> tuple[int, float, int]:
     its language, so each line counts under the model that finds it most predictable.
     Dividing by letters alone makes signs between words cost instead of dilute.
     """
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    points = _points(text)
     starts = np.concatenate([[0], np.flatnonzero(points[:-1] == 10) + 1])
     lines = np.add.reduceat(each, starts, axis=0, dtype=np.float64)
-    letters = int(LETTER[CLASSES[np.minimum(points, len(CLASSES) - 1)]].sum())
+    letters = letter_count(points)
     return int(lines.sum(axis=0).argmin()), float(lines.min(axis=1).sum()) / max(1, letters), letters
 
 
+def chunks(texts: list[str]) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``CHUNK`` characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= CHUNK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def count_grams(documents: DataFrame) -> DataFrame:
     """How often each n-gram occurs per language (``lang``, ``gram``, ``n``) in all documents.
 
-    Each task adds up its own documents first, so only one row per distinct n-gram
+    Each task adds up its own documents first, so about one row per distinct n-gram
     and task is shuffled.
     """
+    def add(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+        return codes, np.bincount(at, weights=np.concatenate([n for _, n in held])).astype(np.int64)
+
+    def rows(lang: str, codes: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"lang": lang, "gram": codes.view(np.int64), "n": counts})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, np.ndarray] = {}
+        found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                if lang not in found:
-                    found[lang] = np.zeros(len(SYMBOLS) ** ORDER, dtype=np.int64)
-                codes = grams(text)
-                if len(codes) < 50_000:
-                    np.add.at(found[lang], codes, 1)
-                else:
-                    found[lang] += np.bincount(codes, minlength=len(found[lang]))
-        for lang, counts in found.items():
-            seen = np.flatnonzero(counts)
-            yield pd.DataFrame({"lang": lang, "gram": seen, "n": counts[seen]})
-
-    lang = F.when(F.col("lang").isin(*LANGUAGES), F.col("lang")).otherwise(F.lit(OTHER))
-    texts = documents.where("text is not null").select(lang.alias("lang"), "text")
-    return (texts.mapInPandas(count, "lang string, gram int, n bigint")
+            for lang, texts in batch.groupby("lang")["text"]:
+                for part in chunks(texts.tolist()):
+                    new = np.unique(np.concatenate([grams(text) for text in part]), return_counts=True)
+                    found[lang] = add([found[lang], new]) if lang in found else new
+                    if len(found[lang][0]) > 2 * CHUNK:
+                        yield rows(lang, *found.pop(lang))
+        for lang, counted in found.items():
+            yield rows(lang, *counted)
+
+    texts = documents.where("text <> ''").select(F.coalesce("lang", F.lit(OTHER)).alias("lang"), "text")
+    return (texts.mapInPandas(count, "lang string, gram bigint, n bigint")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
@@ -134,7 +163,7 @@ class KneserNey:
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
         """``codes``: the distinct n-grams of the highest order; ``counts``: how often each occurs."""
         size = len(SYMBOLS)
-        by_order = {ORDER: (codes, counts)}
+        by_order = {ORDER: (codes.astype(np.uint64), counts)}
         for order in range(ORDER - 1, 0, -1):
             # In lower orders an n-gram counts once for each character seen before it.
             by_order[order] = np.unique(by_order[order + 1][0] % size ** order, return_counts=True)
@@ -142,7 +171,7 @@ class KneserNey:
         for order in range(1, ORDER + 1):
             codes, counts = by_order[order]
             place = np.argsort(codes)
-            codes, counts = codes[place].astype(np.int64), counts[place].astype(np.float64)
+            codes, counts = codes[place], counts[place].astype(np.float64)
             cut = self._discounts(counts)[np.minimum(counts, 3).astype(int)]
             contexts, at = np.unique(codes // size, return_inverse=True)
             total = np.bincount(at, weights=counts)
@@ -161,7 +190,7 @@ class KneserNey:
 
     def probability(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """The probability of each n-gram's last character after its first ones."""
-        size = len(SYMBOLS)
+        size, codes = len(SYMBOLS), codes.astype(np.uint64)
         if order == 0:
             return np.full(len(codes), 1 / size)
         seen, own, contexts, weight = self.levels[order - 1]
@@ -178,7 +207,7 @@ class KneserNey:
 def train(documents: DataFrame) -> dict[str, KneserNey]:
     """One model for each language that has texts."""
     counts = count_grams(documents).toPandas()
-    return {lang: KneserNey(own["gram"].to_numpy(), own["n"].to_numpy())
+    return {lang: KneserNey(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
             for lang, own in counts.groupby("lang") if len(own)}
 
 
@@ -224,24 +253,20 @@ def score(texts: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
     def start():
         models = shared.value
         names = sorted(models)
-        # Bits of each n-gram under each model, looked up when it first occurs.
-        bits = np.full((len(SYMBOLS) ** ORDER, max(1, len(names))), np.nan, dtype=np.float32)
-
-        def perplexity(text: str | None) -> tuple[str | None, float | None, int]:
-            if not text or not names:
-                return None, None, 0
-            codes = grams(text)
-            each = bits[codes]
-            if np.isnan(each[:, 0]).any():
-                new = np.unique(codes[np.isnan(each[:, 0])])
-                for k, name in enumerate(names):
-                    bits[new, k] = -np.log2(models[name].probability(new.astype(np.int64)))
-                each = bits[codes]
-            k, cost, letters = cross_entropy(text, each)
-            return names[k], cost, letters
+
+        def perplexity(part: list[str]) -> Iterator[tuple[str | None, float | None, int]]:
+            # Texts share most n-grams, so each distinct one is looked up once for all of them.
+            codes, at = np.unique(np.concatenate([grams(text) for text in part]), return_inverse=True)
+            bits = np.stack([-np.log2(models[name].probability(codes)) for name in names], axis=1).astype(np.float32)
+            end = 0
+            for text in part:
+                start, end = end, end + len(text)
+                k, cost, letters = cross_entropy(text, bits[at[start:end]])
+                yield names[k], cost, letters
 
         def measure(batch: list) -> dict:
-            rows = [(*repetition(text), *perplexity(text)) for text in batch]
+            scored = (row for part in chunks([text for text in batch if text and names]) for row in perplexity(part))
+            rows = [(*repetition(text), *(next(scored) if text and names else (None, None, 0))) for text in batch]
             return dict(zip(MEASURED, map(list, zip(*rows))))
 
         return measure
