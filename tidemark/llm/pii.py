@@ -23,8 +23,9 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Sra", "Señora", "Го
 NEUTRAL = ("Dr", "Prof")
 TITLES = "|".join((*MALE, *FEMALE, *NEUTRAL))
 
-#: What stands before a secret.
-LABEL = r"(?:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?"
+#: What stands before a secret, in any case and also at the end of a longer name (``DB_PASSWORD``).
+#: The first part passes over words without a sign of assignment, which is much faster.
+LABEL = r"(?=[\w-]++[\"']? ?[=:])(?i:\w*(?:password|passwd|token|secret|api[_-]?key))[\"']? ?[=:] ?[\"']?"
 
 #: What is looked for, in order of precedence.  Quantifiers before an @ are possessive,
 #: so that very long words are read once.
@@ -43,7 +44,7 @@ PATTERNS = {
 }
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 #: Texts without a match of this hold no entity; it is much faster to test.
-HINT = rf"[0-9@=:]|(?<!\p{{L}})(?:{TITLES})\.? "
+HINT = rf"[0-9@=:]|AKIA|ASIA|(?<!\p{{L}})(?:{TITLES})\.? "
 
 #: First names for surrogates, by script and gender.
 FIRST_NAMES = {
