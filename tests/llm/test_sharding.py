@@ -33,3 +33,15 @@ def test_even_shards(spark):
 
 def test_empty_table(spark):
     assert sharding.shard(spark.createDataFrame([], "doc_id bigint, text string"), 6).count() == 0
+
+
+def test_groups_that_fit_in_a_shard_stay_whole(spark):
+    rows = [(i, f"single {i} " * 9) for i in range(4000)]
+    rows += [(10_000 + 100 * k + j, f"group {k} " * 9) for k in range(60) for j in range(2 + k % 40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    text, places, counts = dict(rows), defaultdict(set), Counter()
+    for r in sharding.shard(docs, 24).collect():
+        places[text[r["doc_id"]]].add(r["shard"])
+        counts[r["shard"]] += 1
+    assert all(len(p) == 1 for p in places.values())
+    assert len(counts) == 24 and max(counts.values()) < 1.1 * min(counts.values())

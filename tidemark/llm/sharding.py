@@ -5,7 +5,8 @@ to the shard where the dot product of its size and the shard's free capacity is
 largest.  A corpus has far too many groups to place one by one, so small groups are
 first bundled by a hash of their text.  The bundles, together with the groups that
 are large enough to matter alone, are few whatever the size of the corpus.  A group
-larger than a bundle is placed in pieces, since one group can exceed a whole shard.
+stays whole as long as it fits in a shard's equal share; only a larger one is placed in
+pieces.
 """
 
 from __future__ import annotations
@@ -59,21 +60,26 @@ def shard(documents: DataFrame, shards: int) -> DataFrame:
         "doc_id", row_key().alias("row"), text.alias("group"), byte_size().alias("size"), word_count().alias("words"),
         F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32")), "rows")
     bundles = shards * FINE
-    total = rows.agg(F.sum("size"), F.count(F.lit(1))).first()
+    total = rows.agg(F.sum("size"), F.count(F.lit(1)), F.sum("words")).first()
     if not total[1]:
         return rows.select("doc_id", "row", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot"))
     # At most 2 * bundles groups can exceed a bundle in bytes or in rows.
-    large = (rows.groupBy("group").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n"))
+    large = (rows.groupBy("group").agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n"), F.sum("words").alias("w"))
              .where((F.col("b") > total[0] / bundles) | (F.col("n") > total[1] / bundles))
-             .withColumn("pieces", F.ceil(F.greatest(F.col("b") / total[0], F.col("n") / total[1]) * bundles)))
-    marked = rows.join(large.select("group", "pieces"), "group", "left")
+             .withColumn("pieces", F.ceil(F.greatest(F.col("b") / total[0], F.col("n") / total[1]) * bundles))
+             .withColumn("whole", (F.col("b") <= total[0] / shards) & (F.col("n") <= total[1] / shards)
+                         & (F.col("w") <= total[2] / shards)))
+    marked = rows.join(large.select("group", "pieces", "whole"), "group", "left")
     spread = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("pieces"))
     cell = F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(bundles))).otherwise(
         F.pmod(F.xxhash64("group", spread), F.lit(1 << 40)) + bundles)
-    marked = materialize(marked.withColumn("cell", cell), "cells")
+    # The cells of a whole group are numbered apart, so that no task gets all its rows, but placed as one item.
+    item = F.when(F.col("whole"), F.pmod("group", F.lit(1 << 40)) + bundles).otherwise(F.col("cell"))
+    marked = materialize(marked.withColumn("cell", cell).withColumn("item", item), "cells")
     cells = marked.groupBy("cell").agg(F.sum("size").alias("size"), F.sum("words").alias("words"),
-                                       F.count(F.lit(1)).alias("n")).orderBy("cell").toPandas()
-    cells["shard"] = place(cells[["size", "words", "n"]].to_numpy(dtype=float), shards)
+                                       F.count(F.lit(1)).alias("n"), F.min("item").alias("item")).orderBy("cell").toPandas()
+    items = cells.groupby("item")[["size", "words", "n"]].sum()
+    cells["shard"] = place(items.to_numpy(dtype=float), shards)[items.index.get_indexer(cells["item"])]
     cells["before"] = cells.groupby("shard")["n"].cumsum() - cells["n"]
     placed = documents.sparkSession.createDataFrame(cells[["cell", "shard", "before"]])
     slot = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id", "row")) - 1 + F.col("before")
