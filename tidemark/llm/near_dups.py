@@ -363,9 +363,10 @@ def set_components(texts: DataFrame, sets: DataFrame, words: int, percent: int)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Each row's ``doc_id``, ``row`` key, ``n_shingles`` and ``component_id``.
+    """Each row's ``doc_id``, ``row`` key, ``n_shingles``, ``component_id`` and ``root``.
 
-    The component is named by the smallest ``doc_id`` that links lead to.  Documents
+    The component is named by the smallest ``doc_id`` that links lead to; ``root`` tells
+    components apart also where no row has a ``doc_id``, and is null without words.  Documents
     with equal sets are always linked; rows without words or text are linked with
     nothing and keep their own ``doc_id``.
     """
@@ -376,9 +377,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     placed = least.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     named = placed.groupBy("root").agg(F.min("least").alias("component"))
-    names = placed.join(named, "root").select("set_id", "component")
+    names = placed.join(named, "root").select("set_id", "component", "root")
     return sets.join(names, "set_id", "left").select(
-        "doc_id", "row", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", "row", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "root")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,11 +389,18 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest ``doc_id``.
+    """One row of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Rows without words stay.  Rows that repeat a ``doc_id`` are one document and stay or
-    go together, as do copies without any ``doc_id``.
+    Rows without a ``doc_id`` come last.  Of rows with equal ``doc_id`` and text any one
+    stays.  Rows without words are nobody's duplicates and all stay.
     """
-    again = near_duplicates(documents, words, percent).where(
-        "n_shingles > 0 and not doc_id <=> component_id").select("row").distinct()
-    return documents.join(again, row_key() == again["row"], "left_anti")
+    placed = materialize(near_duplicates(documents, words, percent).where("root is not null").select(
+        "doc_id", "row", "root"), "placed")
+    first = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    keys = materialize(placed.groupBy("row").agg(F.count(F.lit(1)).alias("n")).join(
+        first.select(F.col("first.row").alias("row"), F.lit(True).alias("stays")), "row", "left"), "keys")
+    others = keys.where("stays is null or n > 1").select("row")
+    repeated = keys.where("stays and n > 1").select(F.col("row").alias("_row"))
+    # Tasks fold their own copies first, so a text with very many copies is no load.
+    one_each = documents.withColumn("_row", row_key()).join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return documents.join(others, row_key() == others["row"], "left_anti").unionByName(one_each.drop("_row"))
