@@ -60,3 +60,27 @@ def measure_texts(df: DataFrame, column: str, start: Callable[[], Callable[[list
                      else part.column(f.name).cast(f.type) for f in types], schema=types)
 
     return df.mapInArrow(run, schema)
+
+
+def ascii_words(letters: str) -> bytes:
+    """A table for ``bytes.translate`` that turns all ASCII characters but ``letters`` into spaces.
+
+    A-Z become lower case.  The bytes of other characters stay, so they belong to words.
+    """
+    kept = letters.encode()
+    return bytes(b if b >= 0x80 else ord(chr(b).lower()) if b in kept else 32 for b in range(256))
+
+
+def word_lists(text: bytes, letters: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, in lists that cover about ``size`` bytes each.
+
+    ``letters`` comes from ``ascii_words``.
+    """
+    start = 0
+    while start < len(text):
+        # A piece ends before a character that no word holds.
+        end = start + size
+        while end < len(text) and letters[text[end]] != 32:
+            end += 1
+        yield text[start:end].translate(letters).split()
+        start = end
