@@ -14,4 +14,7 @@ applies it to the tables of a corpus folder (``documents``, ``pages``,
 * ``warc``       web archives packaged as ZIP files
 * ``language``   a byte convolutional network that names a text's language
 * ``html_text``  the main text of web pages
+* ``divergence`` how the sources of a language differ in their words
+* ``vector_codes`` vectors compressed to short codes
+* ``licenses``   licence notices in texts
 """
