@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark.session import fresh_path
 
 
+#: The folders that ``materialize`` wrote in this run, by the DataFrame that reads each.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -33,19 +38,31 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     schema = df.schema
     df.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    written = spark.read.schema(schema).parquet(path)
+    _WRITTEN[written] = path
+    return written
+
+
+def discard(*steps: DataFrame) -> None:
+    """Frees the disk space of results of ``materialize`` that nothing reads any more."""
+    for step in steps:
+        path = _WRITTEN.pop(step)
+        context = step.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def measure_texts(df: DataFrame, column: str, start: Callable[[], Callable[[list], dict]],
-                  added: str) -> DataFrame:
+                  added: str, keep: bool = False) -> DataFrame:
     """Replace a text column by what a Python function finds in each whole text.
 
     ``start`` runs once per task and returns the function, which takes a list of
     texts (``None`` for null) and returns the ``added`` columns (a DDL string) as
     lists.  All other columns pass through unchanged.  Rows reach the function in
-    slices of bounded size, so that one batch of very long texts stays small.
+    slices of bounded size, so that one batch of very long texts stays small.  With
+    ``keep``, the text stays as well.
     """
-    schema = T.StructType([f for f in df.schema if f.name != column]
+    schema = T.StructType([f for f in df.schema if keep or f.name != column]
                           + T.StructType.fromDDL(added).fields)
     types = to_arrow_schema(schema)
 

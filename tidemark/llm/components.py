@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize
+from tidemark.llm.common import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = _attach(both, "v > u")
-        edges = _cut(_attach(edges, "v < u"))
+        before, edges = edges, _cut(_attach(_attach(both, "v > u"), "v < u"))
+        discard(before)
         last, state = state, _state(edges)
         if state == last:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(

@@ -18,15 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, combinations
+from itertools import chain, combinations, groupby
 from math import comb
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize, measure_texts, row_key, table
+from tidemark.llm.common import discard, materialize, measure_texts, row_key, table
 from tidemark.llm.components import connected_components
 
 GROUP, SPARE = 2, 1
@@ -35,7 +36,7 @@ SPOILT = comb(GROUP - 1, GROUP - SPARE - 1)
 #: Sizes in one band differ by at most this factor.
 BAND = 1.5
 #: Signatures gathered in a task before they are sorted and sent on.
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 
 #: Bits of a sketch, and sets of one signature that are compared in one go.
 SKETCH, BLOCK = 1024, 2000
@@ -203,7 +204,12 @@ def shared_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
         yield send(held)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = unique([np.frombuffer(x.as_py(), dtype=pair) for b in batches for x in b.column("pairs")])
+        # Rows come sorted by part, so only one part is held at a time.
+        packed = ((part, pairs) for b in batches for part, pairs in zip(b.column("part").to_pylist(), b.column("pairs")))
+        for _, rows in groupby(packed, key=itemgetter(0)):
+            yield from match_part(unique([np.frombuffer(pairs.as_py(), dtype=pair) for _, pairs in rows]))
+
+    def match_part(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         _, sizes = np.unique(rows["signature"], return_counts=True)
         company = np.repeat(sizes, sizes)
         rows, company = rows[company > 1], company[company > 1]
@@ -215,7 +221,7 @@ def shared_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 names=["signature", "set_id", "company"])
 
     return (texts.select("text").mapInArrow(sign, "part int, pairs binary")
-            .repartition("part").mapInArrow(match, "signature bigint, set_id bigint, company bigint"))
+            .repartition("part").sortWithinPartitions("part").mapInArrow(match, "signature bigint, set_id bigint, company bigint"))
 
 
 def likely_partners(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -325,12 +331,13 @@ def set_components(texts: DataFrame, sets: DataFrame, words: int, percent: int)
     are then in one component, or were only two, are done; the sets of the others are
     compared with each other by their sketches, and exactly where those are similar.
     """
-    partners = likely_partners(
-        materialize(shared_signatures(texts, words, percent), "signatures"), sets)
+    shared = materialize(shared_signatures(texts, words, percent), "signatures")
+    partners = likely_partners(shared, sets)
     weight = partners.groupBy("set_id").agg(F.sum("company").alias("weight"))
     order = Window.partitionBy("signature").orderBy(F.desc("weight"), "set_id")
     live = materialize(partners.join(weight, "set_id").select(
         "signature", "set_id", (F.row_number().over(order) - 1).alias("rank")), "partners")
+    discard(shared)
     # One document stands for each set that still has partners.
     wanted = live.select("set_id").distinct()
     rows = (sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("row").alias("row")))
@@ -352,14 +359,18 @@ def set_components(texts: DataFrame, sets: DataFrame, words: int, percent: int)
     stars = live.where("rank > 0").join(hubs, "signature").select("a", F.col("set_id").alias("b")).distinct()
     links = materialize(linked(stars, contents, percent), "linked")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    live = live.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    unsettled = live.groupBy("signature").agg(
+    placed = live.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    unsettled = placed.groupBy("signature").agg(
         F.max("rank").alias("last"), F.min("root").alias("one"), F.max("root").alias("other")).where(
         "last > 1 and one <> other").select("signature")
-    rest = live.join(unsettled, "signature", "left_semi").join(
+    rest = placed.join(unsettled, "signature", "left_semi").join(
         contents.select("set_id", "n", "sketch"), "set_id")
     more = linked(similar_sketches(rest, percent), contents, percent)
-    return connected_components(materialize(links.unionByName(more), "linked"))
+    every = materialize(links.unionByName(more), "linked")
+    discard(live, contents, links)
+    components = connected_components(every)
+    discard(every)
+    return components
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -399,8 +410,11 @@ def keep_first(documents: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     keys = materialize(placed.groupBy("row").agg(F.count(F.lit(1)).alias("n")).join(
         first.select(F.col("first.row").alias("row"), F.lit(True).alias("stays")), "row", "left"), "keys")
-    others = keys.where("stays is null or n > 1").select("row")
-    repeated = keys.where("stays and n > 1").select(F.col("row").alias("_row"))
+    # Written on their own, the rows to leave out and those to fold are small where few are; Spark then
+    # sends them to the texts instead of shuffling all texts.
+    others = materialize(keys.where("stays is null or n > 1").select("row"), "left-out")
+    repeated = materialize(keys.where("stays and n > 1").select("row"), "repeated")
     # Tasks fold their own copies first, so a text with very many copies is no load.
-    one_each = documents.withColumn("_row", row_key()).join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return documents.join(others, row_key() == others["row"], "left_anti").unionByName(one_each.drop("_row"))
+    document = F.struct(*documents.columns).alias("document")
+    one_each = documents.select(document, row_key().alias("row")).join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return documents.join(others, row_key() == others["row"], "left_anti").unionByName(one_each.select("document.*"))

@@ -36,7 +36,7 @@ WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 END = b"\0\0\0\0"
 OPEN = 32
 

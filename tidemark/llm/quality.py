@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize, measure_texts, row_key, table
+from tidemark.llm.common import materialize, measure_texts, table
 
 #: Bits of a character in an n-gram.
 BITS = 16
@@ -31,7 +31,7 @@ ORDER = 4
 #: The model of texts without a language.
 OTHER = "other"
 #: Characters that are counted or scored in one go, unless a single text has more.
-CHUNK = 1_000_000
+CHUNK = 250_000
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SIGNS = b"#*$%&|<>"
@@ -241,8 +241,8 @@ def repetition(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), chars, signs, len(lines) - len(set(lines)), repeated
 
 
-def score(texts: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
-    """Replace ``text`` by its repetition counts and perplexity, in one pass.
+def score(texts: DataFrame, models: dict[str, KneserNey], keep: bool = False) -> DataFrame:
+    """Replace ``text`` by its repetition counts and perplexity, in one pass; ``keep`` keeps it.
 
     Adds the columns of ``COUNTS``, ``model`` (the language whose model finds the
     text most predictable, since the label of a document can be wrong), ``bits``
@@ -271,18 +271,22 @@ def score(texts: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
 
         return measure
 
-    return measure_texts(texts, "text", start, f"{COUNTS}, model string, bits double, letters bigint")
+    return measure_texts(texts, "text", start, f"{COUNTS}, model string, bits double, letters bigint", keep)
 
 
 def judge(documents: DataFrame) -> DataFrame:
-    """One row per document with its counts, ``base_failed`` and ``kept``.
+    """One row per document with its ``doc_id``, counts, ``base_failed`` and ``kept``."""
+    return add_verdict(score(documents.select("doc_id", "text"), train(documents)))
+
+
+def add_verdict(scored: DataFrame) -> DataFrame:
+    """Scored documents with ``base_failed`` and ``kept``.
 
     The band of a language is its median cross-entropy plus and minus ``BAND``
     robust standard deviations, taken over all documents that pass the repetition
     rules; it is wider for short texts.  Null and empty texts fail for want of words.
     """
-    texts = documents.select("doc_id", "text", row_key().alias("row"))
-    scored = materialize(score(texts, train(documents)), "quality")
+    scored = materialize(scored, "quality")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
@@ -306,7 +310,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged.
 
-    Repeated rows share one verdict, and a missing ``doc_id`` changes nothing.
+    Texts are written beside their scores, so that no join has to find them again.
     """
-    rejected = judge(documents).where("not kept").select("row").distinct()
-    return documents.join(rejected, row_key() == rejected["row"], "left_anti")
+    others = F.struct(*[c for c in documents.columns if c != "text"])
+    judged = add_verdict(score(documents.select(others.alias("others"), "text"), train(documents), keep=True))
+    return judged.where("kept").select(
+        *[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in documents.columns])
