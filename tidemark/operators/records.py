@@ -165,6 +165,10 @@ class PreparedFeed:
     def applied_fetches(self) -> list[tuple[int, int]]:
         return [(r["load_no"], r["attempt"]) for r in self.outcome_rows() if r["applied"]]
 
+    def applied_records(self) -> int:
+        """Records that the applied fetches received."""
+        return sum(r["records"] for r in self.outcome_rows() if r["applied"])
+
     def applied(self) -> DataFrame:
         """Typed records of the applied fetches, with the fetch ``stamp``.
 

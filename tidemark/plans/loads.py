@@ -11,8 +11,6 @@ version.
 from __future__ import annotations
 
 import logging
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +25,9 @@ from tidemark.sources.landed import LandedFeeds
 
 log = logging.getLogger(__name__)
 
+#: Records for each bucket with which a table must start to be bucketed.
+LEAST_IN_BUCKET = 1000
+
 
 def empty_table(spark, spec: LoadSpec) -> DataFrame:
     cols = ", ".join(f"`{n}` {t}" for n, t in spec.columns)
@@ -71,30 +72,25 @@ def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec,
 
 def _rows_by_key(stored: DataFrame, records: DataFrame, spec: LoadSpec, how: str) -> DataFrame:
     """Stored rows whose key is (``left_semi``) or is not (``left_anti``) among ``records``."""
-    incoming = records.select(*[F.col(k).alias(f"_in_{k}") for k in spec.key])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_in_{k}")) for k in spec.key])
-    return stored.join(incoming, same, how)
+    return stored.join(records.select(*spec.key), list(spec.key), how).select(*stored.columns)
 
 
 def upsert(stored: DataFrame | None, records: DataFrame, spec: LoadSpec) -> DataFrame:
     """``stored`` after writing every one of ``records`` in arrival order.
 
-    Rows whose key no record carries pass through a join on the key alone, which
-    Spark turns into a broadcast of the incoming keys when they are few, so a
-    small batch does not shuffle the stored table.
+    The records are folded first and meet the stored rows in one join on the key, for
+    which a bucketed table is not shuffled.
     """
+    new = _typed(fold_latest(records, spec), spec)
     if stored is None:
-        return _typed(fold_latest(records, spec), spec)
-    order = {"load_no": "int", "attempt": "int", "response_id": "bigint", "pos": "int"}
-    written = records.select(*spec.table_columns, *order)
-    if spec.kept:
-        # The stored rows go first in arrival order, so their kept columns stay.
-        written = (_rows_by_key(stored, records, spec, "left_semi")
-                   .select(*spec.table_columns,
-                           *[F.lit(-1).cast(t).alias(c) for c, t in order.items()])
-                   .unionByName(written))
-    untouched = _typed(_rows_by_key(stored, records, spec, "left_anti"), spec)
-    return untouched.unionByName(_typed(fold_latest(written, spec), spec))
+        return new
+    others = [c for c in spec.table_columns if c not in spec.key]
+    old, new = (t.select(*spec.key, F.struct(*others).alias(side)) for t, side in ((stored, "_old"), (new, "_new")))
+    # A kept column stays as first written, also where that was NULL.
+    left = {c: F.col("_old").isNotNull() if c in spec.kept else F.col("_new").isNull() for c in others}
+    return old.join(new, list(spec.key), "full").select(*[
+        F.col(c) if c in spec.key else
+        F.when(left[c], F.col(f"_old.{c}")).otherwise(F.col(f"_new.{c}")).alias(c) for c in spec.table_columns])
 
 
 def nothing_new(records: DataFrame, stored: DataFrame) -> bool:
@@ -102,18 +98,32 @@ def nothing_new(records: DataFrame, stored: DataFrame) -> bool:
     return records.select("md5_hash").join(stored.select("md5_hash"), "md5_hash", "left_anti").isEmpty()
 
 
-def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
-             max_load_no: int | None = None, leave_out_bad: bool = False) -> DataFrame:
+def bucket_count(spark, records: int) -> int:
+    """Buckets of a new table: as many as Spark shuffles into, so that a load matches them.
+
+    A table that starts with few records has none: it is cheap to shuffle and would fall into tiny files.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return partitions if records >= partitions * LEAST_IN_BUCKET else 0
+
+
+def run_load(landed: LandedFeeds, spec: LoadSpec, target: str, max_load_no: int | None = None,
+             leave_out_bad: bool = False, name: str | None = None, buckets: int | None = None) -> DataFrame:
     """Apply the fetches not yet in ``target`` and publish the new table version.
 
     Only records of fetches after the last published one are read.  With
     ``leave_out_bad``, records that would reject their fetch are left out, so that
     the rest of it applies.  Returns the published table (or the current one when
     nothing new applies).
+
+    ``name`` is the table's name in Spark's catalog.  The first load creates it, and it shows
+    a version's rows only once that is complete.  ``buckets`` sets into how many buckets of the
+    key new versions are cut (0: none); by default the table's last version or size decides.
     """
     spark = landed.spark
-    table = VersionedTable(spark, target)
+    table = VersionedTable(spark, target, spec.key, name)
     current = table.latest()
+    table.show(empty_table(spark, spec).schema, current)
     stored = table.read(current) if current else None
     watermark = current.watermark if current else None
     feed = PreparedFeed(landed, spec, max_load_no=max_load_no, after=watermark,
@@ -128,10 +138,12 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str,
             table.advance(current, max(pending))
             return stored
         new_rows = apply_records(stored, records, spec, shared)
-        version = table.publish(_typed(new_rows, spec), max(pending))
+        if buckets is None:
+            buckets = current.buckets if current else bucket_count(spark, feed.applied_records())
+        version = table.publish(_typed(new_rows, spec), max(pending), buckets)
     finally:
         feed.close()
-    return spark.read.parquet(version.path)
+    return table.read(version)
 
 
 def run_all_loads(landed: LandedFeeds, target_root: str,

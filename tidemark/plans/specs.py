@@ -105,10 +105,10 @@ class LoadSpec:
         return tuple(dict.fromkeys(self.expected_members + self.key_members))
 
     def keys_present(self, m: Members) -> Column:
-        """True when no key member is null or absent."""
-        cond = F.lit(True)
+        """True when no key member is null, absent or lost in its conversion."""
+        converted, cond = self.convert(m), F.lit(True)
         for name in self.key_members:
-            cond = cond & m.text(name).isNotNull()
+            cond = cond & m.text(name).isNotNull() & converted[name].isNotNull()
         return cond
 
     def values_ok(self, m: Members) -> Column:
