@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import subprocess
 import sys
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from tests.test_change_filter import _land, _rec
 from tidemark.functions import dates
 from tidemark.functions.jsontext import member, payload_fields
 from tidemark.operators.records import PreparedFeed
-from tidemark.plans.change_reports import changed_keys_per_load, load_change_summary, unchanged_payment_records
+from tidemark.plans.change_reports import (
+    changed_keys_per_load, load_change_summary, order_payment_reconciliation, unchanged_payment_records,
+)
 from tidemark.plans.loads import run_load
 from tidemark.plans.specs import SPECS
 from tidemark.sinks.publish import VersionedTable
+from tidemark.sources.files import land_fetched
 from tidemark.sources.landed import LandedFeeds
 
 
@@ -93,3 +97,69 @@ def test_jobs_run_in_a_stock_session(sf001):
     done = subprocess.run([sys.executable, "-c", code, sf001], env=env, capture_output=True, text=True, timeout=300,
                           cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert "rows" in done.stdout, done.stderr[-2000:]
+
+
+def test_number_text_follows_the_type_of_the_value(spark):
+    """A nested member of the same name, or text that looks like a member, decides nothing."""
+    for payload, text in (('{"q":1.5E7,"n":{"q":"x"}}', "15000000.0"), ('{"n":{"q":1},"q":"1.5E7"}', "1.5E7"),
+                          ('{"q":"1.5E7","q":1.5E7}', "15000000.0"), ('{"q":1.5E7,"s":"\\"q\\":\\"}"}', "15000000.0")):
+        assert one(spark, payload, lambda p: member(payload_fields(p), "q", p)) == text
+
+
+def test_objects_with_braces_inside(spark):
+    assert one(spark, '{"a":"}"} ', payload_fields) == {"a": "}"}
+    assert one(spark, '{"a":{"b":1}}', payload_fields) == {"a": '{"b":1}'}
+    assert one(spark, '{"a":{"b":1}} {}', payload_fields) is None
+
+
+@pytest.mark.parametrize("text,valid", [
+    ("3/5/2024 7:8", False), ("3/5/2024 7:08", True), ("2024-03-05 7:8:09", False), ("2024-03-05 7:08:9", False),
+    ("2024-03-05 07:08:09 +02:00", True), ("2024-03-05T07:08:09+2", True), ("2024-03-05 07:08 -0330", True),
+    ("2024-03-05 07:08:09 +", False)])
+def test_sign_up_times_have_whole_minutes_and_any_offset(spark, text, valid):
+    parsed = one(spark, text, dates.parse_db_timestamp)
+    assert (parsed is not None) == valid and (not valid or parsed.replace(second=0) == dt.datetime(2024, 3, 5, 7, 8))
+
+
+def fetched(spark, folder, endpoint: str, bodies: list[str]):
+    """Pages of one endpoint, each a fetch of its own, saved as files and fetched from there."""
+    requests = []
+    for load_no, body in enumerate(bodies, 1):
+        page = folder / f"{endpoint}-{load_no}"
+        page.write_text(body, encoding="utf-8")
+        requests.append((page.as_uri(), endpoint, load_no, 1, load_no, 200))
+    return land_fetched(spark.createDataFrame(
+        requests, "url string, endpoint string, load_no int, attempt int, response_id long, status int"),
+        str(folder / f"landed-{endpoint}"))
+
+
+def test_bodies_with_more_than_an_array_reject_their_fetch(spark, tmp_path):
+    orders = ['[{"order_id": "%s"}]' % name for name in "abcde"]
+    bodies = [orders[0], orders[1] + " [junk]", orders[2] + "," + orders[2], orders[3] + "]", " " + orders[4] + "\n"]
+    table = run_load(fetched(spark, tmp_path, "orders", bodies), SPECS["orders"], str(tmp_path / "table"))
+    assert sorted(r["order_id"] for r in table.collect()) == ["a", "e"]
+
+
+def test_keys_lost_in_conversion_reject_their_fetch(spark, tmp_path):
+    item = '[{"order_id": "o", "order_item_id": "%s", "price": 1}]'
+    landed = fetched(spark, tmp_path, "order_items", [item % 1, item % "a", item % "b", item % "2.0"])
+    table = run_load(landed, SPECS["order_items"], str(tmp_path / "table"))
+    assert sorted(r["order_item_id"] for r in table.collect()) == [1, 2]
+
+
+def test_reconciliation_of_large_amounts(spark, tmp_path):
+    times = "response_id long, endpoint string, load_no int, attempt int, status int, fetched_at timestamp, error_body string"
+    at = dt.datetime(2024, 1, 8)
+    spark.createDataFrame([(1, "order_items", 1, 1, 200, at, None), (2, "payments", 1, 1, 200, at, None)], times
+                          ).write.parquet(f"{tmp_path}/api_responses.parquet")
+    feeds = {"order_item": [(1, 0, '{"order_id":"o","order_item_id":1,"price":3e10,"freight_value":"0.000000000000000001"}'),
+                            (1, 1, '{"order_id":"p","order_item_id":1}')],
+             "payment": [(2, 0, '{"order_id":"o","payment_sequential":1,"payment_type":"x","payment_value":1.5}'),
+                         (2, 1, '{"order_id":"r","payment_sequential":1,"payment_type":"x","payment_value":2}')]}
+    for name, rows in feeds.items():
+        spark.createDataFrame(rows, "response_id long, pos int, payload string").write.parquet(f"{tmp_path}/{name}_feed.parquet")
+    got = {r["order_id"]: tuple(r)[1:] for r in order_payment_reconciliation(spark, str(tmp_path)).collect()}
+    large, tiny = Decimal("3e10"), Decimal("1e-18")
+    with localcontext(prec=38):
+        assert got == {"o": (1, 1, large + tiny, Decimal("1.5"), Decimal("1.5") - large - tiny),
+                       "p": (1, 0, 0, 0, 0), "r": (0, 1, 0, 2, 2)}

@@ -24,11 +24,11 @@ STRICT_MDY_HM = LENIENT_MDY_HM
 
 # The database-cast rule: ISO date, optionally with a time after 'T' or spaces,
 # optional seconds and fraction, and an ignored trailing UTC offset; or
-# month/day/year with an optional hour:minute[:second].
+# month/day/year with an optional hour:minute[:second].  Minutes and seconds have two digits.
 DB_ISO = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-          r"(?:(?:T| +)([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]+))?)?"
-          r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z")
-DB_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: +([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?\z"
+          r"(?:(?:T| +)([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?"
+          r"(?: *(?:Z|[+-][0-9]{1,2}(?::?[0-9]{2}){0,2}))?)?\z")
+DB_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: +([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
 
 
 def _from_parts(canonical: Column) -> Column:

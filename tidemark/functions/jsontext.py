@@ -37,12 +37,15 @@ def payload_fields(payload: Column) -> Column:
     the object.  Float members keep Spark's text here; read them through
     :func:`member` to get Python's form.
     """
-    # Spark's reader stops after the first value.  Read as the one element of an
-    # array, a payload with anything after its object is either invalid or two elements.
-    listed = F.concat(F.lit("["), payload, F.lit("]"))
-    parsed = F.from_json(listed, "array<map<string,string>>", JSON_OPTIONS)
     body = F.trim(payload, F.lit(_JSON_SPACE))
-    return F.when(body.startswith("{") & body.endswith("}") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+    # Spark's reader stops after the first value.  Where the only brace that closes is the last
+    # character, that is the whole payload.  Others are read as the one element of an array: with
+    # anything after the object, that is either invalid or has two elements.
+    whole = F.from_json(payload, "map<string,string>", JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    one = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    return F.when(body.startswith("{") & body.endswith("}"),
+                  F.when(F.instr(body, "}") == F.length(body), whole).otherwise(one))
 
 
 def is_json_object(fields: Column) -> Column:
@@ -84,13 +87,20 @@ def python_float_text(value: Column) -> Column:
             .otherwise(text))
 
 
+def sent_as_text(payload: Column, name: Column) -> Column:
+    """Whether the value of the member ``name`` is a JSON string, by its own type."""
+    typed = F.map_entries(F.from_json(payload, "map<string,variant>", JSON_OPTIONS))
+    own = F.filter(typed, lambda entry: entry["key"] == name)
+    return F.schema_of_variant(F.element_at(own, -1)["value"]) == "STRING"
+
+
 def value_text(raw: Column, payload: Column | None = None, name: Column | None = None) -> Column:
     """Python's text for the raw map value of the member ``name`` (see :func:`member`)."""
-    looks_java = raw.contains("E") & raw.rlike(_JAVA_SCI)
+    number = java_sci_to_python(raw)
     if payload is not None:
-        quoted = F.concat(F.lit('"\\Q'), name, F.lit('\\E"\\s*:\\s*"'))
-        looks_java = looks_java & ~F.regexp_like(payload, quoted)
-    return F.when(looks_java, java_sci_to_python(raw)).otherwise(raw)
+        # Nested, so that only the few payloads with such a value are parsed again.
+        number = F.when(sent_as_text(payload, name), raw).otherwise(number)
+    return F.when(raw.contains("E") & raw.rlike(_JAVA_SCI), number).otherwise(raw)
 
 
 def member(fields: Column, name: str, payload: Column | None = None) -> Column:
@@ -98,6 +108,6 @@ def member(fields: Column, name: str, payload: Column | None = None) -> Column:
 
     Doubles that Spark printed in exponent form are rewritten to Python's form.
     A *string* member that happens to look like Java's exponent form stays as
-    sent: when ``payload`` is given, it tells whether the member's value is quoted.
+    sent: when ``payload`` is given, the type that the value has there decides.
     """
     return value_text(fields.getItem(name), payload, F.lit(name))

@@ -382,22 +382,17 @@ def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     feeds = prepared_feeds(landed, (SPECS["order_items"], SPECS["payments"]))
     items = build_table(landed, SPECS["order_items"], feeds["order_items"])
     pays = build_table(landed, SPECS["payments"], feeds["payments"])
-    # 19 integer digits leave room for a sum of two without giving up a decimal place.
-    total = lambda column: F.coalesce(F.sum(F.col(column).cast("decimal(28,18)")), F.lit(0)).cast("decimal(37,18)")
-    zero = F.lit(0).cast("decimal(37,18)")
-    billed = (items.groupBy("order_id")
-              .agg(F.count(F.lit(1)).alias("item_rows"),
-                   (total("price") + total("freight_value")).alias("billed")))
-    paid = (pays.groupBy("order_id")
-            .agg(F.count(F.lit(1)).alias("payment_rows"),
-                 total("payment_value").alias("paid")))
-    out = billed.join(paid, "order_id", "full")
-    b = F.coalesce(F.col("billed"), zero).cast("decimal(37,18)")
-    p = F.coalesce(F.col("paid"), zero).cast("decimal(37,18)")
-    return finish(out.select("order_id",
-                             F.coalesce("item_rows", F.lit(0)).cast("bigint").alias("item_rows"),
-                             F.coalesce("payment_rows", F.lit(0)).cast("bigint")
-                             .alias("payment_rows"),
-                             b.cast("decimal(38,18)").alias("billed"), p.cast("decimal(38,18)").alias("paid"),
-                             (p - b).cast("decimal(38,18)").alias("difference")),
-                  list(feeds.values()))
+    # Amounts stand in one column: a single sum keeps all their places, a sum of two sums would not.
+    amount = lambda column, side, rows: F.struct(
+        F.col(column).alias("amount"), F.lit(side).alias("side"), F.lit(rows).alias("rows"))
+    amounts = items.select("order_id", F.inline(F.array(amount("price", "billed", 1), amount("freight_value", "billed", 0))))
+    amounts = amounts.unionByName(pays.select("order_id", F.inline(F.array(amount("payment_value", "paid", 1)))))
+    billed = F.col("side") == "billed"
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0).cast("decimal(38,18)"))
+    return finish(amounts.groupBy("order_id").agg(
+        F.sum(F.when(billed, F.col("rows")).otherwise(0)).alias("item_rows"),
+        F.sum(F.when(billed, 0).otherwise(F.col("rows"))).alias("payment_rows"),
+        total(F.when(billed, F.col("amount"))).alias("billed"),
+        total(F.when(~billed, F.col("amount"))).alias("paid"),
+        total(F.when(billed, -F.col("amount")).otherwise(F.col("amount"))).alias("difference")),
+        list(feeds.values()))
