@@ -11,11 +11,16 @@ version.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.operators.change_filter import hash_filter_history
+from tidemark.operators.hash_bitmaps import rows_in_play, table_bitmaps, with_hashes
 from tidemark.operators.history import fold_latest, table_from_history
 from tidemark.operators.records import PreparedFeed, fetch_outcomes, run_concurrently
 from tidemark.plans.specs import ALL_SPECS, SPECS, LoadSpec
@@ -29,6 +34,16 @@ log = logging.getLogger(__name__)
 LEAST_IN_BUCKET = 1000
 
 
+@dataclass(frozen=True)
+class LoadCounts:
+    """What a load did: records it received in applied fetches, rows it inserted and changed, rows of the table."""
+
+    received: int
+    inserted: int
+    changed: int
+    rows: int
+
+
 def empty_table(spark, spec: LoadSpec) -> DataFrame:
     cols = ", ".join(f"`{n}` {t}" for n, t in spec.columns)
     cols += ", md5_hash string" + (", dv_load_timestamp timestamp_ntz" if spec.stamped else "")
@@ -58,44 +73,55 @@ def build_table(landed: LandedFeeds, spec: LoadSpec, feed: PreparedFeed | None =
 
 
 def apply_records(stored: DataFrame | None, records: DataFrame, spec: LoadSpec,
-                  any_shared: bool | None = None) -> DataFrame:
-    """The table after upserting applied ``records`` (in arrival order) into ``stored``."""
+                  any_shared: bool | None = None, seen: Observation | None = None) -> DataFrame:
+    """The table after upserting applied ``records`` (in arrival order) into ``stored``.
+
+    ``seen`` counts rows as in :func:`overlay`.
+    """
     if spec.skip_stored_hashes:
         history, _ = hash_filter_history(records, spec, stored,
                                          any_shared if stored is None else None)
         new_rows = table_from_history(history, spec)
-        if stored is not None:
-            new_rows = _rows_by_key(stored, new_rows, spec, "left_anti").unionByName(new_rows)
-        return _typed(new_rows, spec)
-    return upsert(stored, records, spec)
+        return _typed(_counted(new_rows, seen) if stored is None else overlay(stored, new_rows, spec, seen=seen), spec)
+    return upsert(stored, records, spec, seen)
 
 
-def _rows_by_key(stored: DataFrame, records: DataFrame, spec: LoadSpec, how: str) -> DataFrame:
-    """Stored rows whose key is (``left_semi``) or is not (``left_anti``) among ``records``."""
-    return stored.join(records.select(*spec.key), list(spec.key), how).select(*stored.columns)
+def _counted(new: DataFrame, seen: Observation | None) -> DataFrame:
+    """The first rows of a table, all of them inserted."""
+    if seen is None:
+        return new
+    rows = F.count(F.lit(1))
+    return new.observe(seen, rows.alias("inserted"), (rows * 0).alias("changed"), rows.alias("rows"))
 
 
-def upsert(stored: DataFrame | None, records: DataFrame, spec: LoadSpec) -> DataFrame:
-    """``stored`` after writing every one of ``records`` in arrival order.
+def overlay(stored: DataFrame, new: DataFrame, spec: LoadSpec, kept: tuple[str, ...] = (),
+            seen: Observation | None = None) -> DataFrame:
+    """``stored`` with every row of ``new`` in place of that with its key, but for ``kept`` columns.
 
-    The records are folded first and meet the stored rows in one join on the key, for
-    which a bucketed table is not shuffled.
+    Both meet in one join on the key, for which a bucketed table is not shuffled.  ``seen``
+    counts inserted and changed rows while the result is written.
     """
-    new = _typed(fold_latest(records, spec), spec)
-    if stored is None:
-        return new
     others = [c for c in spec.table_columns if c not in spec.key]
     old, new = (t.select(*spec.key, F.struct(*others).alias(side)) for t, side in ((stored, "_old"), (new, "_new")))
     # A kept column stays as first written, also where that was NULL.
-    left = {c: F.col("_old").isNotNull() if c in spec.kept else F.col("_new").isNull() for c in others}
-    return old.join(new, list(spec.key), "full").select(*[
+    stays = {c: F.col("_old").isNotNull() if c in kept else F.col("_new").isNull() for c in others}
+    both = old.join(new, list(spec.key), "full")
+    if seen is not None:
+        differ = [~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")) for c in others if c not in kept]
+        replaced = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+        both = both.observe(seen, F.count_if(F.col("_old").isNull()).alias("inserted"),
+                            F.count_if(replaced & reduce(or_, differ)).alias("changed"),
+                            F.count(F.lit(1)).alias("rows"))
+    return both.select(*[
         F.col(c) if c in spec.key else
-        F.when(left[c], F.col(f"_old.{c}")).otherwise(F.col(f"_new.{c}")).alias(c) for c in spec.table_columns])
+        F.when(stays[c], F.col(f"_old.{c}")).otherwise(F.col(f"_new.{c}")).alias(c) for c in spec.table_columns])
 
 
-def nothing_new(records: DataFrame, stored: DataFrame) -> bool:
-    """Whether every record has a hash that the table already holds, so that none is written."""
-    return records.select("md5_hash").join(stored.select("md5_hash"), "md5_hash", "left_anti").isEmpty()
+def upsert(stored: DataFrame | None, records: DataFrame, spec: LoadSpec,
+           seen: Observation | None = None) -> DataFrame:
+    """``stored`` after writing every one of ``records`` in arrival order."""
+    new = _typed(fold_latest(records, spec), spec)
+    return _counted(new, seen) if stored is None else overlay(stored, new, spec, spec.kept, seen)
 
 
 def bucket_count(spark, records: int) -> int:
@@ -108,7 +134,8 @@ def bucket_count(spark, records: int) -> int:
 
 
 def run_load(landed: LandedFeeds, spec: LoadSpec, target: str, max_load_no: int | None = None,
-             leave_out_bad: bool = False, name: str | None = None, buckets: int | None = None) -> DataFrame:
+             leave_out_bad: bool = False, name: str | None = None, buckets: int | None = None,
+             report: Callable[[LoadCounts], None] | None = None) -> DataFrame:
     """Apply the fetches not yet in ``target`` and publish the new table version.
 
     Only records of fetches after the last published one are read.  With
@@ -119,6 +146,7 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str, max_load_no: int
     ``name`` is the table's name in Spark's catalog.  The first load creates it, and it shows
     a version's rows only once that is complete.  ``buckets`` sets into how many buckets of the
     key new versions are cut (0: none); by default the table's last version or size decides.
+    ``report`` gets the counts of a load that publishes a version, taken while it is written.
     """
     spark = landed.spark
     table = VersionedTable(spark, target, spec.key, name)
@@ -134,13 +162,25 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str, max_load_no: int
         if not pending:
             return stored if stored is not None else empty_table(spark, spec)
         records = feed.applied()
-        if spec.skip_stored_hashes and stored is not None and nothing_new(records, stored):
-            table.advance(current, max(pending))
-            return stored
-        new_rows = apply_records(stored, records, spec, shared)
+        known, seen = None, Observation()
+        if spec.skip_stored_hashes and stored is not None:
+            known = table.beside(current, "hashes", lambda: table_bitmaps(stored))
+            in_play, any_new = rows_in_play(stored, records, spec, known)
+            if not any_new:
+                table.advance(current, max(pending))
+                return stored
+            new_rows = overlay(stored, apply_records(in_play, records, spec), spec, seen=seen)
+        else:
+            new_rows = apply_records(stored, records, spec, shared, seen)
         if buckets is None:
             buckets = current.buckets if current else bucket_count(spark, feed.applied_records())
         version = table.publish(_typed(new_rows, spec), max(pending), buckets)
+        counts = LoadCounts(feed.applied_records(), **seen.get)
+        log.info("%s: %s", spec.table, counts)
+        if report is not None:
+            report(counts)
+        if known is not None:
+            table.beside(version, "hashes", lambda: with_hashes(known, table.read(version), records))
     finally:
         feed.close()
     return table.read(version)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,6 +158,19 @@ class VersionedTable:
             self.spark.sql(f"DROP TABLE {self.name}")
         self._define(self.name, schema, path, buckets)
 
+    def beside(self, version: Version, what: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A small table kept beside a version, such as an index of it; ``make`` gives its rows the first time."""
+        fs, jvm = self._fs()
+        prefix = f"{what}_v{version.number:06d}_"
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self.path)):
+            if status.getPath().getName().startswith(prefix) and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                return self.spark.read.parquet(f"{self.path}/{status.getPath().getName()}")
+        # Each attempt has a folder of its own; an interrupted one stays unread.
+        path = f"{self.path}/{prefix}{uuid.uuid4().hex}"
+        make().write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def row_counts(self) -> DataFrame | None:
         """Rows of every committed version, counted in its own files; None without versions."""
         versions = self.versions()
