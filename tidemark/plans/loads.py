@@ -151,7 +151,8 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str, max_load_no: int
     spark = landed.spark
     table = VersionedTable(spark, target, spec.key, name)
     current = table.latest()
-    table.show(empty_table(spark, spec).schema, current)
+    if name:
+        table.show(empty_table(spark, spec).schema, current)
     stored = table.read(current) if current else None
     watermark = current.watermark if current else None
     feed = PreparedFeed(landed, spec, max_load_no=max_load_no, after=watermark,
@@ -183,7 +184,7 @@ def run_load(landed: LandedFeeds, spec: LoadSpec, target: str, max_load_no: int
             table.beside(version, "hashes", lambda: with_hashes(known, table.read(version), records))
     finally:
         feed.close()
-    return table.read(version)
+    return spark.read.parquet(version.path)
 
 
 def run_all_loads(landed: LandedFeeds, target_root: str,
