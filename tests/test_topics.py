@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import model
+from tidemark.sources.topics import TopicStore
 from tidemark.streaming import topic_jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -129,3 +130,20 @@ def test_publish_records_to_topic(spark, sf001):
                           "order_date": date}
     assert len(rows) == len(want)
     assert {r.order_id: json.loads(r.value_text) for r in rows} == want
+
+
+def test_failed_publish_leaves_no_messages_and_no_gap(spark, tmp_path):
+    """One task fails after others have written; the retry takes the offsets that they would have had."""
+    store = TopicStore(spark, str(tmp_path))
+    good = spark.range(0, 40, 1, 4).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("value"))
+    store.append("t", good)
+    bad = spark.range(0, 40, 1, 4).select(F.encode(F.when(F.col("id") == 39, F.raise_error(F.lit("lost"))).otherwise(
+        F.col("id").cast("string")), "UTF-8").alias("value"))
+    with pytest.raises(Exception, match="lost"):
+        store.append("t", bad)
+    assert store.read("t").count() == 40
+    store.append("t", good)
+    offsets = {}
+    for r in store.read("t").collect():
+        offsets.setdefault(r["partition"], []).append(r["offset"])
+    assert len(offsets) == 4 and all(sorted(own) == list(range(20)) for own in offsets.values())
