@@ -48,10 +48,47 @@ def test_main_text(spark):
     assert got[1] == got[2] == "Fish & chips\n\nOne.\n\nTwo <x> y"
     assert got[5] == "Welcome to our site\n\nAlone\n\nCall us any time"
     assert got[6] == got[7] == "" and got[8].startswith("Cut")
-    assert html_text.main_text(html_text.lines(rows[2][2]), html_text.lines(rows[3][2])) == "About cats"
+    assert got[3] == "About cats" and got[4] == "About dogs"
     assert html_text.extract(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_long_pages_of_equal_lines():
+    same = ["x"] * 20_000
+    assert len(html_text.common_lines(same, same[:15_000] + ["y"])) == 15_000
+
+
+def extracted(spark, bodies: list[str]) -> list[str]:
+    rows = [(k, f"http://a.org/{k:05}", f"<body>{body}</body>") for k, body in enumerate(bodies)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_repeated_lines_of_a_host_go_inside_main_elements(spark):
+    body = "<main><p>Open all day<p>{0} is a topic of its own<p>{1}</main>"
+    found = extracted(spark, [body.format(f"Topic {k}", "Quoted twice" if k in (4, 5) else f"End {k}") for k in range(12)])
+    assert found[4] == "Topic 4 is a topic of its own\n\nQuoted twice"
+    assert found[9] == "Topic 9 is a topic of its own\n\nEnd 9"
+    # Two pages say too little about what the host repeats inside main elements.
+    assert extracted(spark, [body.format(k, k) for k in range(2)])[0].startswith("Open all day")
+
+
+def test_copies_keep_their_text(spark):
+    article = "<article><p>A long story about the sea<p>and its many fish<p>{}</article>"
+    menu = "<p>All stories<p>Write to us</p>"
+    copies = [menu + article.format("The end")] * 450 + [menu + article.format(f"Ending {k}") for k in range(20)]
+    found = extracted(spark, copies)
+    assert set(found[:450]) == {"A long story about the sea\n\nand its many fish\n\nThe end"}
+    assert found[460] == "A long story about the sea\n\nand its many fish\n\nEnding 10"
+
+
+def test_teasers_do_not_replace_the_article(spark):
+    story = "<p>Welcome</p><article><p>Read more {0}</article><p>Story {0} goes on and on for many more words than that</p>"
+    assert extracted(spark, [story.format(k) for k in range(3)])[1] == (
+        "Read more 1\n\nStory 1 goes on and on for many more words than that")
+    quoted = "<article><p class='related work'>Earlier studies<p class='ad'>Buy<p>New results</article>"
+    assert extracted(spark, [quoted]) == ["Earlier studies\n\nNew results"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 9: "<p>é</p>", 3: None, 4: "", 5: "x" * 300_000, 6: "a\r\n\r\nb"}
     rows = [(k, None if k == 6 else f"http://h/{k}", v, "x") for k, v in html.items()]

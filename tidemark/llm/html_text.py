@@ -1,20 +1,20 @@
 """The main text of web pages.
 
 Pages of one host share menus, notices and footers.  Each page is paired with the
-page whose URL comes next to its own within the host, the text lines of both are
-aligned by their longest common subsequence, and the shared lines are deleted.  Lines
-of an ``article`` or ``main`` element are what a page is about and stay even where a
-neighbour repeats them; markup that names menus, adverts, forms or comments goes in
-any case.
+pages whose URLs come nearest to its own within the host, the text lines of each pair
+are aligned by their longest common subsequence, and lines shared in every pair are
+deleted.  Lines of an ``article`` or ``main`` element need ``NEAREST`` such pairs, as
+articles may quote each other.  Markup that names menus, adverts, forms or comments
+goes in any case.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,11 @@ MAIN = {"article", "main"}
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|menu|nav|"
                    r"navbar|navigation|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|newsletter|"
                    r"subscribe|share|social|related|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Of these, the words that also mark single paragraphs of an article.
+PARAGRAPH_MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|cookies?|consent|notice|newsletter)(?:$|[\s_-])",
+                             re.I)
+#: Pages that each page is compared with, and how many pages and characters of a host are held at once.
+NEAREST, BLOCK, BLOCK_CHARS = 8, 200, 16_000_000
 
 
 class Lines(HTMLParser):
@@ -62,7 +67,8 @@ class Lines(HTMLParser):
             return
         if tag == "p" and any(name == "p" for name, _ in self.open):
             self.handle_endtag("p")
-        marked = any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs)
+        marks = PARAGRAPH_MARKS if tag == "p" and self.main else MARKS
+        marked = any(k in ("class", "id", "role") and v and marks.search(v) for k, v in attrs)
         page_header = tag == "header" and not self.main
         skip = tag in SKIPPED or page_header or (marked and tag not in MAIN and tag not in ("body", "html"))
         self.open.append((tag, skip))
@@ -103,72 +109,149 @@ def lines(html: str | None) -> list[tuple[str, bool]]:
 
 
 def common_lines(one: list[str], two: list[str]) -> set[int]:
-    """The places in ``one`` of a longest common subsequence with ``two``."""
-    places = defaultdict(list)
+    """The places in ``one`` of a longest common subsequence with ``two``.
+
+    A row of the usual table is one integer: bit ``k`` is 0 where the length grows with
+    line ``k`` of ``two``.  Every ``step``-th row is kept; the rows between are worked
+    out again on the way back, so long pages take little memory.
+    """
+    both = set(one) & set(two)
+    places = [k for k, line in enumerate(one) if line in both]
+    two = [line for line in two if line in both]
+    masks: dict[str, int] = defaultdict(int)
     for k, line in enumerate(two):
-        places[line].append(k)
-    ends: list[int] = []  # per length, the earliest end in ``two`` of a subsequence so long
-    chains: list[tuple] = []
-    for k, line in enumerate(one):
-        for end in reversed(places.get(line, ())):
-            at = bisect_left(ends, end)
-            chain = (k, chains[at - 1] if at else None)
-            ends[at:at + 1], chains[at:at + 1] = [end], [chain]
-    found, chain = set(), chains[-1] if chains else None
-    while chain:
-        found.add(chain[0])
-        chain = chain[1]
+        masks[line] |= 1 << k
+    full = (1 << len(two)) - 1
+
+    def below(row: int, place: int) -> int:
+        same = row & masks[one[place]]
+        return ((row + same) | (row - same)) & full
+
+    step = int(len(places) ** 0.5) + 1
+    row, kept = full, []
+    for k, place in enumerate(places):
+        if k % step == 0:
+            kept.append(row)
+        row = below(row, place)
+    found, left = set(), len(two)
+    for part in range(len(kept) - 1, -1, -1):
+        own = places[part * step:(part + 1) * step]
+        rows = [kept[part]]
+        for place in own:
+            rows.append(below(rows[-1], place))
+        for k in range(len(own), 0, -1):
+            while left and rows[k] >> (left - 1) & 1:
+                left -= 1
+            if left and rows[k - 1] >> (left - 1) & 1:
+                found.add(own[k - 1])
+                left -= 1
     return found
 
 
-def main_text(page: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """A page's text without the lines that it shares with a neighbour of other content.
+class Page:
+    """The lines of a page, all of them and those of its main element if that is more than a teaser."""
+
+    def __init__(self, found: list[tuple[str, bool]]):
+        self.found = found
+        self.lines = [line for line, _ in found]
+        self.all = set(self.lines)
+        self.main = {line for line, main in found if main}
+        self.size = sum(map(len, self.main))
+        if 2 * self.size < sum(map(len, self.all - self.main)):
+            self.main, self.size = set(), 0
+
+    def like(self, other: Page) -> bool:
+        """Whether both have the same content: equal lines, or half of the main element in common."""
+        return self.lines == other.lines or (
+            2 * sum(map(len, self.main & other.main)) > max(self.size, other.size))
+
 
-    If the page has a main element, only lines inside it count.
+def repeated_lines(page: Page, others: list[Page]) -> set[int]:
+    """The places of the lines that a page shares with every one of ``others``."""
+    if not others or not page.all.intersection(*(other.all for other in others)):
+        return set()
+    shared = set.intersection(*(common_lines(page.lines, other.lines) for other in others))
+    return {k for k in shared if not page.found[k][1] or len(others) >= NEAREST}
+
+
+def main_text(page: Page, others: list[Page]) -> str:
+    """A page's text without the lines that it shares with all ``others``, pages of other content.
+
+    Only the main element counts, unless twice as much text is left beside it: then it
+    is a teaser and the whole page counts.
     """
-    shared: set[int] = set()
-    if neighbour and neighbour != page:
-        shared = common_lines([line for line, _ in page], [line for line, _ in neighbour])
-    has_main = any(main for _, main in page)
-    return "\n\n".join(line for k, (line, main) in enumerate(page) if (main if has_main else k not in shared))
+    repeated = repeated_lines(page, others)
+    left = [(line, main) for k, (line, main) in enumerate(page.found) if k not in repeated]
+    inside = sum(len(line) for line, main in left if main)
+    beside = sum(len(line) for line, main in left if not main)
+    return "\n\n".join(line for line, main in left if main or beside > 2 * inside)
+
+
+def nearest(pages: list[Page], at: int) -> list[Page]:
+    """Up to ``NEAREST`` different pages around place ``at`` whose content is not that of its page."""
+    chosen: list[Page] = []
+    seen = {id(pages[at])}
+    for pair in zip_longest(reversed(pages[:at]), pages[at + 1:]):
+        for other in pair:
+            if other and id(other) not in seen:
+                seen.add(id(other))
+                if not pages[at].like(other):
+                    chosen.append(other)
+                    if len(chosen) == NEAREST:
+                        return chosen
+    return chosen
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row; the text is empty where there is none.
 
     Rows are sorted by host, URL path and ``page_id`` over the whole cluster, so the
-    pages of a large host lie in many partitions.  The first page of a host in a
-    partition is paired with the next one, all others with the one before.  Pages
-    without a URL are not paired.
+    pages of a large host lie in many partitions.  A partition is read in blocks of
+    pages of one host; each page is compared with the nearest ones of its block and
+    with the last ones before it.  Repeated rows are one page to compare with, and
+    pages without a URL are not compared.
     """
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType())])
     kinds = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = first = None  # first: a page that waits for its neighbour
-        rows: list[tuple] = []
+        host, size = None, 0
+        block: list[tuple] = []
+        before: list[Page] = []  # different pages of the host ahead of the block
+        known: dict[tuple, Page] = {}  # equal pages are one object
+
+        def finish() -> pa.RecordBatch:
+            around = before + [page for _, _, page in block]
+            texts: dict[int, str] = {}
+            for k, (_, _, page) in enumerate(block, len(before)):
+                if id(page) not in texts:
+                    texts[id(page)] = main_text(page, nearest(around, k) if host else [])
+            rows = [(page_id, url, texts[id(page)]) for page_id, url, page in block]
+            last = list({id(page): page for page in around}.values())[-NEAREST:]
+            before[:] = last
+            known.clear()
+            known.update((tuple(page.found), page) for page in last)
+            block.clear()
+            columns = list(zip(*rows)) or [()] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                for row in batch.slice(at, 200).to_pylist():
-                    page = (row["host"], row["page_id"], row["url"], lines(row["html"]))
-                    same = last is not None and page[0] is not None and last[0] == page[0]
-                    if first:
-                        rows.append((*first[1:3], main_text(first[3], page[3] if same else None)))
-                        first = None
-                    if same:
-                        rows.append((*page[1:3], main_text(page[3], last[3])))
-                    else:
-                        first = page
-                    last = page
-                yield batch_of(rows)
-                rows = []
-        if first:
-            rows.append((*first[1:3], main_text(first[3], None)))
-        yield batch_of(rows)
-
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [()] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                if row["host"] != host or len(block) == BLOCK or size > BLOCK_CHARS:
+                    yield finish()
+                    size = 0
+                    if row["host"] != host:
+                        host = row["host"]
+                        before.clear()
+                        known.clear()
+                found = lines(row["html"])
+                key = tuple(found)
+                if key not in known:
+                    known[key] = Page(found)
+                    size += sum(len(line) for line, _ in found)
+                block.append((row["page_id"], row["url"], known[key]))
+        yield finish()
 
     host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^(?:(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
