@@ -65,3 +65,12 @@ def test_documents_fill_their_budgets(spark):
     times = Counter(r["doc_id"] for r in read)
     assert max(times.values()) <= 2 and {r["epoch"] for r in read} <= {1, 2}
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_copies_of_one_text_fill_a_budget(spark):
+    rows = [(1, "one two three", "en", "s", 1, 2, 3)] * 600 + [(k, "a b c", "en", "s", 1, 2, 3) for k in range(2, 402)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string, row int, epochs int, last int")
+    for share, seed in ((0.5, 1), (0.5, 2), (0.3, 3), (1.7, 4)):
+        read = mixing.mix(docs, share, 2, seed=seed)
+        assert read.columns == [*docs.columns, *mixing.LEVELS, "epoch"]
+        assert read.count() == round(share * 1000)

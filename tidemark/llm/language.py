@@ -8,8 +8,6 @@ as a row of windows, whose log-probabilities are averaged.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,6 @@ WIDTHS, FILTERS, WINDOW = (2, 3, 4), 8, 256
 #: Labelled texts of each language in training, and windows taken from each.
 SAMPLE, WINDOWS = 1500, 2
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: str) -> np.ndarray:

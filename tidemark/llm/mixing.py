@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize, row_key, table
+from tidemark.llm.common import materialize, table
 
 LEVELS = ("form", "language", "origin")
 #: Target weights of the nodes at each level; a node not named here weighs 1.
@@ -73,6 +73,12 @@ def leaf_budgets(sizes: DataFrame, share: float = SHARE, max_epochs: int = MAX_E
     return budgets.drop("root")
 
 
+def _row(documents: DataFrame) -> Column:
+    """Tells rows apart that differ in any column."""
+    return F.xxhash64(*[F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString() else F.col(f.name)
+                        for f in documents.schema])
+
+
 def _order(seed: int) -> Column:
     """A document's place in the order of the epoch that is read in part."""
     return F.xxhash64(F.lit(seed), F.col("epochs"), F.col("row"))
@@ -82,7 +88,8 @@ def reading_plan(sized: DataFrame, seed: int, budgets: DataFrame) -> DataFrame:
     """Per leaf its whole ``epochs`` and ``last``, the place up to which one more epoch is read.
 
     The documents of a leaf are first summed by ranges of the order, so only those in
-    the range where the budget ends are sorted.
+    the range where the budget ends are sorted.  Equal rows share a place.  If the
+    budget ends among them, that place is ``cut`` and ``copies`` of them still fit.
     """
     path = list(LEVELS)
     totals = sized.groupBy(*path).agg(F.sum("tokens").alias("total"))
@@ -97,11 +104,16 @@ def reading_plan(sized: DataFrame, seed: int, budgets: DataFrame) -> DataFrame:
     whole = ranges.where("sum <= rest").groupBy(*path).agg(F.max("end").alias("last"))
     edge = ranges.where("sum > rest and sum - n <= rest").select(
         *path, "range", (F.col("sum") - F.col("n")).alias("before"))
-    inside = F.sum("tokens").over(Window.partitionBy(*path).orderBy("place")) + F.col("before")
-    partly = (placed.join(edge, [*path, "range"]).withColumn("sum", inside).where("sum <= rest")
-              .groupBy(*path).agg(F.max("place").alias("more")))
+    inside = F.sum("n").over(Window.partitionBy(*path).orderBy("place")) + F.col("before")
+    places = (placed.join(edge, [*path, "range"]).groupBy(*path, "rest", "before", "place")
+              .agg(F.sum("tokens").alias("n"), F.max("tokens").alias("each")).withColumn("sum", inside))
+    fitting = F.floor((F.col("rest") - F.col("sum") + F.col("n")) / F.col("each"))
+    first_over = (F.col("sum") > F.col("rest")) & (F.col("sum") - F.col("n") <= F.col("rest")) & (fitting > 0)
+    partly = places.groupBy(*path).agg(
+        F.max(F.when(F.col("sum") <= F.col("rest"), F.col("place"))).alias("more"),
+        F.max(F.when(first_over, F.col("place"))).alias("cut"), F.max(F.when(first_over, fitting)).alias("copies"))
     return plan.join(whole, path, "left").join(partly, path, "left").select(
-        *path, F.col("epochs").cast("bigint").alias("epochs"), F.greatest("last", "more").alias("last"))
+        *path, F.col("epochs").cast("bigint").alias("epochs"), F.greatest("last", "more").alias("last"), "cut", "copies")
 
 
 def mix(documents: DataFrame, share: float = SHARE, max_epochs: int = MAX_EPOCHS,
@@ -110,17 +122,27 @@ def mix(documents: DataFrame, share: float = SHARE, max_epochs: int = MAX_EPOCHS
 
     Adds ``form``, ``language``, ``origin`` and ``epoch`` to the columns of
     ``documents``, whose own columns of these names would be replaced.  Null and empty
-    texts have no tokens; they are read with the epochs of their leaf.
+    texts have no tokens; they are read with the epochs of their leaf.  Repeated rows
+    are documents of their own: as many of them are read as the budget allows.
     """
-    sized = materialize(documents.select(*leaf(), row_key().alias("row"), tokens().alias("tokens")), "sizes")
+    keyed = documents.select(F.struct(*[c for c in documents.columns if c not in (*LEVELS, "epoch")]).alias("document"),
+                             *leaf(), _row(documents).alias("row"), tokens().alias("tokens"))
+    sized = materialize(keyed.drop("document"), "sizes")
     sizes = sized.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     budgets = materialize(leaf_budgets(sizes, share, max_epochs, weights), "budgets")
     plan = materialize(reading_plan(sized, seed, budgets), "reading")
-    own = [c for c in documents.columns if c not in (*LEVELS, "epoch")]
-    epochs = F.col("epochs") + F.coalesce((_order(seed) <= F.col("last")).cast("int"), F.lit(0))
-    return (documents.select(*own, *leaf(), row_key().alias("row")).join(plan, list(LEVELS))
-            .withColumn("times", epochs).where("times > 0")
-            .select(*own, *LEVELS, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("epoch")))
+    keyed = keyed.drop("tokens")
+    once_more = F.coalesce((_order(seed) <= F.col("last")).cast("int"), F.lit(0))
+    plain = keyed.join(plan, list(LEVELS)).where(~_order(seed).eqNullSafe(F.col("cut"))).select(
+        "document", *LEVELS, (F.col("epochs") + once_more).alias("times"))
+    # Equal rows at the end of a budget are counted and then told apart by number only.
+    equal = keyed.join(plan.where("cut is not null"), list(LEVELS)).where(_order(seed) == F.col("cut")).groupBy(
+        *LEVELS, "epochs", "copies").agg(F.first("document").alias("document"), F.count(F.lit(1)).alias("n"))
+    numbered = equal.withColumn("number", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n")))).select(
+        "document", *LEVELS, (F.col("epochs") + (F.col("number") <= F.col("copies")).cast("int")).alias("times"))
+    return (plain.unionByName(numbered).where("times > 0")
+            .select("document", *LEVELS, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("epoch"))
+            .select("document.*", *LEVELS, "epoch"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
