@@ -18,14 +18,14 @@ def test_languages(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(WORDS[lang]) for _ in range(rng.randint(5, 300))), lang)
             for i in range(600) for lang in [rng.choice(list(WORDS))]]
-    odd = [(1000, None, "en"), (1001, "", None), (1002, "12 + 3 = 15 !", "de"), (None, "der und die", None)]
+    odd = [(1000, None, "en"), (1001, "", None), (1002, "12 + 3 = 15 !", "de"), (1003, "½ ① ²", "fr"), (None, "der und die", None)]
     docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
     network = language.train(docs.where(~language.held_out()))
     got = {r["doc_id"]: r for r in language.name_languages(docs, network).collect()}
     tested = [r["doc_id"] for r in docs.where(language.held_out() & (F.col("doc_id") < 1000)).collect()]
     right = np.mean([got[i]["lang_pred"] == rows[i][2] for i in tested])
     assert len(tested) > 100 and right > 0.97
-    assert all(got[i]["lang_pred"] == "und" for i in (1000, 1001, 1002)) and got[None]["lang_pred"] == "de"
+    assert all(got[i]["lang_pred"] == "und" for i in range(1000, 1004)) and got[None]["lang_pred"] == "de"
     assert all(0 <= r["score"] <= 1 for r in got.values())
     nothing = language.train(docs.limit(0))
     assert language.name_languages(docs.limit(1), nothing).first()["lang_pred"] == "und"

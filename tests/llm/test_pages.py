@@ -106,6 +106,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.write_archives(pages.limit(0), str(tmp_path)).count() == 0
 
 
+def test_archived_pages_without_a_number(spark, tmp_path):
+    rows = [(None, None, "same"), (7, None, "same"), (None, None, "alone"), (8, None, "twice"), (8, None, "twice")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    read = warc.read_archives(warc.write_archives(pages, str(tmp_path))).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"] or 0, r["payload"] or b"") for r in read) == [
+        (0, "response", 0, b"alone"), (0, "revisit", 7, b""), (7, "response", 0, b"same"),
+        (8, "response", 0, b"twice"), (8, "response", 0, b"twice")]
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_zip_directories(wide):
     out = io.BytesIO()

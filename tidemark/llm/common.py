@@ -52,6 +52,11 @@ def discard(*steps: DataFrame) -> None:
         folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Few but costly rows over as many tasks as a shuffle has, however small they are."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def measure_texts(df: DataFrame, column: str, start: Callable[[], Callable[[list], dict]],
                   added: str, keep: bool = False) -> DataFrame:
     """Replace a text column by what a Python function finds in each whole text.

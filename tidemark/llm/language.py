@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import measure_texts, table
+from tidemark.llm.common import materialize, measure_texts, table
 
 WIDTHS, FILTERS, WINDOW = (2, 3, 4), 8, 256
 #: Labelled texts of each language in training, and windows taken from each.
@@ -77,7 +77,7 @@ class Network:
 
     def name(self, text: str | None) -> tuple[str, float]:
         """The most likely language of a whole text and its probability."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data, total = windows(text), 0
         for at in range(0, len(data), 256):
@@ -90,21 +90,28 @@ class Network:
 def train(labelled: DataFrame, epochs: int = 8, seed: int = 0) -> Network:
     """Learns from ``text`` and ``lang``; at most ``SAMPLE`` texts of each language are used.
 
-    The sample is drawn by a hash of the text, so it is the same for any order of rows.
+    The sample is drawn by a hash of the text, so it is the same for any order of rows
+    and holds equal texts once.  Texts are cut to windows before they are gathered.
     """
-    texts = labelled.where("lang is not null and text is not null").select(
+    texts = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64("text").alias("place"))
-    picked = texts.groupBy("lang").agg(F.min("place")).select("lang").collect()
-    names = sorted(r["lang"] for r in picked)
+    places = materialize(texts.select("lang", "place").distinct(), "places")
+    last = {}
+    for name in sorted(r["lang"] for r in places.select("lang").distinct().collect()):
+        last[name] = places.where(F.col("lang") == name).orderBy("place").limit(SAMPLE).agg(F.max("place")).first()[0]
+    names = list(last)
+    picked = F.lit(False)
+    for name, end in last.items():
+        picked |= (F.col("lang") == name) & (F.col("place") <= end)
+    cuts = F.transform(F.sequence(F.lit(1), F.lit(WINDOWS)), lambda k: F.substring(
+        "text", F.pmod(F.xxhash64("place", k), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int") + 1,
+        F.lit(WINDOW)))
+    sample = texts.where(picked).select("lang", "place", cuts.alias("cuts")).dropDuplicates(["lang", "place"])
     rng, data, labels = np.random.default_rng(seed), [], []
-    for label, name in enumerate(names):
-        own = texts.where(F.col("lang") == name).orderBy("place").limit(SAMPLE)
-        for row in own.select("text").toLocalIterator():
-            if LETTER.search(row["text"]):
-                found = windows(row["text"])
-                for k in rng.integers(0, len(found), WINDOWS):
-                    data.append(found[k])
-                    labels.append(label)
+    for row in sample.orderBy("lang", "place").collect():
+        for cut in row["cuts"]:
+            data.append(windows(cut)[0])
+            labels.append(names.index(row["lang"]))
     network = Network(names, seed)
     if not data:
         return Network([], seed)

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize, table
+from tidemark.llm.common import materialize, spread, table
 from tidemark.session import fresh_path
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -34,6 +34,8 @@ PACKAGE_BYTES = 32 << 20
 #: Neighbouring records are read together in ranges of about this size.
 READ_BYTES = 4 << 20
 DATE = "2024-01-01T00:00:00Z"
+#: The record of a page without a ``page_id``.
+UNNUMBERED = "<urn:page:>"
 
 
 def digest32(hexadecimal: str) -> str:
@@ -41,12 +43,13 @@ def digest32(hexadecimal: str) -> str:
     return base64.b32encode(bytes.fromhex(hexadecimal)).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:
     """A compressed response record, or a revisit record, which has the HTTP headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     kind = "response" if refers_to is None else "revisit"
     block = http + (payload or b"") if refers_to is None else http
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {DATE}",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Date: {DATE}",
+             f"WARC-Record-ID: {UNNUMBERED if page_id is None else f'<urn:page:{page_id}>'}",
              f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response"]
     if url is not None:
         lines.append("WARC-Target-URI: " + "".join(url.split("\r")).replace("\n", ""))
@@ -116,8 +119,9 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
     """Writes a record for every row of ``pages`` and returns the ``path`` of each package.
 
     Of records with equal payloads of at least ``least`` bytes, the one with the
-    largest ``page_id`` carries the payload; the others refer to it.  Null html is an
-    empty payload.  Records are compressed before they meet their copies, so the
+    largest ``page_id`` carries the payload; the others refer to it.  Rows that repeat
+    this ``page_id``, and pages none of which has one, carry it as well.  Null html is
+    an empty payload.  Records are compressed before they meet their copies, so the
     shuffle moves no plain text.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
@@ -150,7 +154,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
 
     ready = hashed.mapInArrow(compress, f"page_id {pages.schema['page_id'].dataType.simpleString()}, "
                                         "url string, digest string, size bigint, response binary")
-    revisit = F.col("original").isNotNull() & (F.col("original") != F.col("page_id"))
+    revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     placed = ready.join(original, "digest", "left").withColumn(
         "response", F.when(revisit, F.lit(None)).otherwise(F.col("response")))
     return materialize(placed.mapInArrow(write, "path string"), "packages")
@@ -163,7 +167,8 @@ def read_archives(packages: DataFrame) -> DataFrame:
     ``payload_digest`` (bare base 32) and ``payload`` (null for revisits).
     """
     def number(name: str | None) -> int | None:
-        return None if name is None else int(name.strip("<>").rpartition(":")[2])
+        number = (name or UNNUMBERED).strip("<>").rpartition(":")[2]
+        return int(number) if number else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
@@ -192,7 +197,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
-    return packages.repartition("path").mapInArrow(
+    return spread(packages).mapInArrow(
         read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
               "payload_digest string, payload binary")
 
