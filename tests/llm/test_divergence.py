@@ -72,6 +72,14 @@ def test_equals_recount_with_odd_rows(spark):
     assert audit(spark, rows, top=3) == recount(rows, top=3)
 
 
+def test_small_letters_belong_to_words(spark):
+    texts = ["Plain words, mostly small", "plain Words and MORE words", "more plain words: naïve Ones", "ones mostly plain"]
+    rows = [(k, text, "en", "ab"[k % 2], None, None) for k, text in enumerate(texts * 3)]
+    found = audit(spark, rows)
+    assert found == recount(rows)
+    assert {"mostly", "naïve"} <= {item for _, _, part, item, *_ in found if part == "term"}
+
+
 def test_blocks_and_bands_change_nothing(spark):
     rows = corpus(23)
     assert audit(spark, rows, block=13, band=5) == recount(rows)
