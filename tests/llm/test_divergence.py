@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tidemark.llm import divergence
+from tidemark.llm.common import ascii_words, word_lists
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, term string, rank int"
 
@@ -80,6 +81,12 @@ def test_small_letters_belong_to_words(spark):
     assert {"mostly", "naïve"} <= {item for _, _, part, item, *_ in found if part == "term"}
 
 
+@pytest.mark.parametrize("letters", ["AB", "ab", "aB"])
+def test_letters_are_kept_in_either_case(letters):
+    assert list(word_lists("AbBa cab é1Ab".encode(), ascii_words(letters))) == [
+        [b"abba", b"ab", "é".encode(), b"ab"]]
+
+
 def test_blocks_and_bands_change_nothing(spark):
     rows = corpus(23)
     assert audit(spark, rows, block=13, band=5) == recount(rows)

@@ -87,10 +87,11 @@ def measure_texts(df: DataFrame, column: str, start: Callable[[], Callable[[list
 def ascii_words(letters: str) -> bytes:
     """A table for ``bytes.translate`` that turns all ASCII characters but ``letters`` into spaces.
 
-    A-Z become lower case.  The bytes of other characters stay, so they belong to words.
+    A letter is kept in either case, whichever ``letters`` has, and A-Z become lower case.  The
+    bytes of other characters stay, so they belong to words.
     """
-    kept = letters.encode()
-    return bytes(b if b >= 0x80 else ord(chr(b).lower()) if b in kept else 32 for b in range(256))
+    kept = letters.lower()
+    return bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).lower() in kept else 32 for b in range(256))
 
 
 def word_lists(text: bytes, letters: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:

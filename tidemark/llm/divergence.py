@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import ascii_words, materialize, table, word_lists
 
 #: A word is a run of letters A-Z, of either case, and characters beyond ASCII.
-LETTERS = ascii_words("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+LETTERS = ascii_words("abcdefghijklmnopqrstuvwxyz")
 #: Shares are counted in units of one part in ``SCALE``.
 SCALE = 1_000_000_000
 #: Different words that a task adds up before it sends them on.

@@ -56,7 +56,7 @@ NOTICES = [
 ]
 
 #: A word is a run of digits, letters and characters beyond ASCII.
-LETTERS = ascii_words("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+LETTERS = ascii_words("0123456789abcdefghijklmnopqrstuvwxyz")
 #: Words of a key phrase that the index holds.
 RARE = 2
 
