@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.operators.records import PreparedFeed
+from tidemark.operators.records import PreparedFeed, keep_where, prepare, record_verdict
 from tidemark.plans import change_reports, fetch_reports, record_queries
 from tidemark.plans.loads import build_table
 from tidemark.plans.specs import SPECS
@@ -56,3 +56,25 @@ def test_feed_scan_reads_only_needed_columns(spark, sf001):
     df = fetch_reports.duplicate_landed_pages(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "payload" not in text
+
+
+def test_checks_do_not_parse_payloads_again(spark):
+    rows = spark.createDataFrame([(1, 0, '{"order_id": "a"}'), (1, 1, "no object")],
+                                 "response_id long, pos int, payload string")
+    bad = keep_where(prepare(rows, SPECS["payments"], typed=False), record_verdict().isNotNull())
+    filters = [line for line in bad._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert not any("from_json" in line for line in filters)
+    assert [r["pos"] for r in bad.collect()] == [1]
+
+
+def test_key_history_shuffles_no_row_twice(spark, sf001):
+    assert "Expand" not in plan_text(fetch_reports.key_delivery_history(spark, sf001))
+
+
+def test_records_are_not_shuffled_to_their_pages(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_text(LandedFeeds(spark, sf001).records("orders"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
