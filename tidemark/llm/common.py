@@ -57,6 +57,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose rows reach Python functions a few MB at a time, however long their texts are.
+
+    An executor holds each batch in its JVM and in its Python worker, once for every core.  A
+    limit that the session has chosen itself stays.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(limit, None) is None:
+        conf.set(limit, "4m")
+    return df
+
+
 def measure_texts(df: DataFrame, column: str, start: Callable[[], Callable[[list], dict]],
                   added: str, keep: bool = False) -> DataFrame:
     """Replace a text column by what a Python function finds in each whole text.
@@ -81,7 +93,7 @@ def measure_texts(df: DataFrame, column: str, start: Callable[[], Callable[[list
                     [pa.array(found[f.name], f.type) if f.name in found
                      else part.column(f.name).cast(f.type) for f in types], schema=types)
 
-    return df.mapInArrow(run, schema)
+    return small_batches(df).mapInArrow(run, schema)
 
 
 def ascii_words(letters: str) -> bytes:

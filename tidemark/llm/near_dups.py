@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import discard, materialize, measure_texts, row_key, table
+from tidemark.llm.common import discard, materialize, measure_texts, row_key, small_batches, table
 from tidemark.llm.components import connected_components
 
 GROUP, SPARE = 2, 1
@@ -36,7 +36,9 @@ SPOILT = comb(GROUP - 1, GROUP - SPARE - 1)
 #: Sizes in one band differ by at most this factor.
 BAND = 1.5
 #: Signatures gathered in a task before they are sorted and sent on.
-FLUSH = 1_000_000
+FLUSH = 500_000
+#: Sets that a task remembers having signed.
+SIGNED = 200_000
 
 #: Bits of a sketch, and sets of one signature that are compared in one go.
 SKETCH, BLOCK = 1024, 2000
@@ -166,41 +168,48 @@ def _set_id(shingles: np.ndarray) -> int:
 def shared_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Signatures of two or more different sets: ``signature``, ``set_id`` and ``company``.
 
-    Tasks sort their own signatures, drop repeated ones (from copies) and send them
-    packed, so the shuffle carries 16 bytes for each.  ``company`` is the number of sets
+    Tasks sign copies once, sort their signatures and send them packed, so the shuffle
+    carries 16 bytes for each.  ``company`` is the number of sets
     with the signature.
     """
     parts = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pair = np.dtype([("signature", np.uint64), ("set_id", np.int64)])
 
     def unique(rows: list[np.ndarray]) -> np.ndarray:
-        rows = np.concatenate(rows) if rows else np.empty(0, dtype=pair)
+        held, rows = rows, np.concatenate(rows) if rows else np.empty(0, dtype=pair)
+        held.clear()
         rows = rows[np.lexsort((rows["set_id"], rows["signature"]))]
         return rows[np.append(True, rows[1:] != rows[:-1])] if len(rows) else rows
 
     def send(rows: list[np.ndarray]) -> pa.RecordBatch:
         rows = unique(rows)
         # Signatures are evenly spread, so equal ranges of them hold equal numbers.
-        part = ((rows["signature"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        names, starts = np.unique(part, return_index=True)
-        return pa.RecordBatch.from_pydict(
-            {"part": names.astype(np.int32),
-             "pairs": [r.tobytes() for r in np.split(rows, starts[1:])] if len(rows) else []},
-            schema=pa.schema([("part", pa.int32()), ("pairs", pa.binary())]))
+        part = (((rows["signature"] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int32)
+        starts = np.flatnonzero(np.diff(part, prepend=np.int32(-1)))
+        ends = (np.append(starts, len(rows)) * pair.itemsize).astype(np.int32)
+        # The rows themselves are the column's data, cut where a part ends.
+        pairs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(rows.view(np.uint8))])
+        return pa.RecordBatch.from_arrays([pa.array(part[starts]), pairs], names=["part", "pairs"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, held, n = Shingles(words), [], 0
+        shingles, held, n, signed = Shingles(words), [], 0, set()
         for batch in batches:
             for text in batch.column("text"):
                 own = shingles(text.as_py())
+                set_id = _set_id(own) if len(own) else None
+                if set_id is None or set_id in signed:
+                    continue
+                if len(signed) == SIGNED:
+                    signed.clear()
+                signed.add(set_id)
                 for _, found, _ in signatures(own, percent):
                     rows = np.empty(len(found), dtype=pair)
-                    rows["signature"], rows["set_id"] = found, _set_id(own)
+                    rows["signature"], rows["set_id"] = found, set_id
                     held.append(rows)
                     n += len(found)
                 if n > FLUSH:
                     yield send(held)
-                    held, n = [], 0
+                    n = 0
         yield send(held)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +229,7 @@ def shared_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
                  pa.array(company[at:at + 100_000])],
                 names=["signature", "set_id", "company"])
 
-    return (texts.select("text").mapInArrow(sign, "part int, pairs binary")
+    return (small_batches(texts).select("text").mapInArrow(sign, "part int, pairs binary")
             .repartition("part").sortWithinPartitions("part").mapInArrow(match, "signature bigint, set_id bigint, company bigint"))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import table
+from tidemark.llm.common import small_batches, table
 
 #: Every code point that tokenizers treat as white space.
 SPACES = "\t-\r \x85\xa0  -     　"
@@ -229,12 +229,14 @@ def pack(examples: DataFrame, tokenizer: str, length: int = 1024, segments: int
                     for sequence in packer.add(piece):
                         write(sequence)
                 yield flush()
+        # The worker may go on to other work, which needs the memory.
+        encode.known.clear()
         for sequence in packer.finish():
             write(sequence)
         yield flush()
 
     before = F.col(prompt) if prompt else F.lit("")
-    return examples.select("doc_id", "text", before.alias("prompt")).mapInArrow(run, schema)
+    return small_batches(examples).select("doc_id", "text", before.alias("prompt")).mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

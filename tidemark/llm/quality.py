@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import materialize, measure_texts, table
+from tidemark.llm.common import materialize, measure_texts, small_batches, table
 
 #: Bits of a character in an n-gram.
 BITS = 16
@@ -148,7 +148,7 @@ def count_grams(documents: DataFrame) -> DataFrame:
             yield rows(lang, *counted)
 
     texts = documents.where("text <> ''").select(F.coalesce("lang", F.lit(OTHER)).alias("lang"), "text")
-    return (texts.mapInPandas(count, "lang string, gram bigint, n bigint")
+    return (small_batches(texts).mapInPandas(count, "lang string, gram bigint, n bigint")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
